@@ -21,14 +21,18 @@ def orphan_count(df: DataFrame, lookup: DataFrame, on: str, name: str,
 
 
 def column_cardinality(df: DataFrame, columns: Sequence[str], approx: bool = False,
-                       rsd: float = 0.01, out: str = "distinct_values") -> DataFrame:
+                       lg_config_k: int = 14, out: str = "distinct_values") -> DataFrame:
     """Distinct non-NULL values per column, one row per column.
 
     The columns are unpivoted into (column_name, value) pairs so one pass and
-    one map-side-combined distinct serve them all.
+    one map-side-combined distinct serve them all; ``approx`` swaps the exact
+    distinct for mergeable HLL sketches, one per column.
     """
     pairs = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in columns])))
-    agg = F.approx_count_distinct("value", rsd) if approx else F.count_distinct("value")
+    if approx:
+        agg = F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_config_k))
+    else:
+        agg = F.count_distinct("value")
     return pairs.groupBy("column_name").agg(agg.cast("bigint").alias(out))

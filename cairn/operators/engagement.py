@@ -43,7 +43,8 @@ def active_user_windows(activity: DataFrame, user: str, start, end,
     per-window copy of the activity.
     """
     by_user = Window.partitionBy(user).orderBy(date_as)
-    prev = F.lag(date_as).over(by_user)
+    activity = activity.withColumn("_prev", F.lag(date_as).over(by_user))
+    prev = F.col("_prev")
     edges = []
     for i, (_, length) in enumerate(windows):
         begin = F.when(prev.isNull(), F.col(date_as)).otherwise(

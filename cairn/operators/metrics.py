@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.operators.activity import _day, on_day
@@ -41,10 +41,15 @@ def daily_metrics(events: DataFrame, entity: str = "host", user: str = "user_id"
                         "hits", "unique_visitors"))
 
 
+def _slot(metric: str):
+    def value(d: Column) -> Column:
+        return F.coalesce(F.try_element_at(F.col("_m"), d)[metric], F.lit(0).cast("bigint"))
+    return value
+
+
 def _slots(per_day: Sequence[str], arrays: Sequence[str], first, through) -> list:
     days = F.sequence(first, through, F.expr("INTERVAL 1 DAY"))
-    return [F.transform(days, lambda d, m=m: F.coalesce(F.try_element_at("_m", d)[m], F.lit(0).cast("bigint")))
-             .alias(a) for m, a in zip(per_day, arrays)]
+    return [F.transform(days, _slot(m)).alias(a) for m, a in zip(per_day, arrays)]
 
 
 def backfill_metric_arrays(daily: DataFrame, entity: str, through,
