@@ -326,3 +326,27 @@ FROM career c JOIN snap s ON s.actor = c.actor AND s.current_year = 2021
 ACTOR_SNAPSHOT_2021_FLAT_SQL = "WITH " + _SNAPSHOT_CTES.format(through=THROUGH) + """
 SELECT actor, quality_class, is_active, current_year FROM snap WHERE current_year = 2021
 """
+
+_FILM = ("struct_pack(year := f.year, film := f.film, votes := f.votes, rating := f.rating, "
+         "filmid := f.filmid)")
+_FILM_ORDER = "f.year, f.film, f.votes, f.rating NULLS FIRST, f.filmid"
+
+ACTOR_YEAR_FILMS_SQL = "WITH " + _SNAPSHOT_CTES.format(through=9999) + f"""
+SELECT f.actor, f.year, c.cls AS quality_class, list({_FILM} ORDER BY {_FILM_ORDER}) AS films
+FROM actor_films f JOIN classed c ON c.actor = f.actor AND c.year = f.year
+GROUP BY f.actor, f.year, c.cls
+"""
+
+
+def _backfill_sql(where: str) -> str:
+    return "WITH " + _SNAPSHOT_CTES.format(through=THROUGH) + f"""
+SELECT s.actor, s.quality_class, list({_FILM} ORDER BY {_FILM_ORDER}) AS films, s.is_active,
+       s.current_year
+FROM snap s JOIN actor_films f ON f.actor = s.actor AND f.year <= s.current_year
+{where}
+GROUP BY s.actor, s.quality_class, s.is_active, s.current_year
+"""
+
+
+ACTORS_BACKFILL_SQL = _backfill_sql("")
+ACTORS_2021_SNAPSHOT_SQL = _backfill_sql("WHERE s.current_year = 2021")

@@ -35,10 +35,12 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a stream of the Parquet files that make it up.
 
-    New files dropped next to it under the same name pattern arrive as new
-    micro-batches; the declared schema is required by the file stream source.
+    The stream takes ``<name>.parquet`` and any ``<name>-<part>.parquet``
+    arrival files beside it; files added later arrive as new micro-batches.
+    The file stream source needs the declared schema.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    pattern = f"{{{name}.parquet,{name}-*.parquet}}"
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root.rstrip("/"))
