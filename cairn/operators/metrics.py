@@ -25,20 +25,30 @@ def distinct_hits(events: DataFrame, keys: Sequence[str] = ("user_id", "device_i
 
 def daily_metrics(events: DataFrame, entity: str = "host", user: str = "user_id",
                   device: str = "device_id", ts: str = "event_time",
-                  date_as: str = "activity_date") -> DataFrame:
+                  date_as: str = "activity_date", day=None) -> DataFrame:
     """Per (entity, day): ``month_date``, ``hits`` and ``unique_visitors``.
 
     Hits with a NULL user or entity are dropped after deduplication (a NULL
-    device is kept). The user filter is on a grouping key, so Catalyst applies
-    it before the shuffle.
+    device is kept); a NULL user drops its whole hit group, so that filter
+    runs first. Events are shuffled once on the user: that partitioning serves
+    both the hit deduplication and the per-user visitor count, so only small
+    per-(entity, day, user) partials cross the second exchange, and a hot
+    entity never lands in one task. With ``day`` the events are one day's and
+    the result is grouped by entity alone, partitioned ready for a join on it.
     """
-    hits = (distinct_hits(events, (user, device), ts, entity)
-            .where(F.col(user).isNotNull() & F.col(entity).isNotNull()))
-    return (hits.groupBy(entity, F.to_date(ts).alias(date_as))
-                .agg(F.count(F.lit(1)).alias("hits"),
-                     F.count_distinct(user).alias("unique_visitors"))
-                .select(entity, date_as, F.trunc(date_as, "month").alias("month_date"),
-                        "hits", "unique_visitors"))
+    hits = (events.where(F.col(user).isNotNull())
+                  .repartition(user)
+                  .groupBy(user, device, ts).agg(F.min(entity).alias(entity))
+                  .where(F.col(entity).isNotNull()))
+    date = F.to_date(ts) if day is None else _day(day)
+    per_user = hits.groupBy(entity, date.alias(date_as), user).agg(F.count(F.lit(1)).alias("_hits"))
+    keys = [entity, date_as] if day is None else [entity]
+    out = per_user.groupBy(*keys).agg(F.sum("_hits").cast("bigint").alias("hits"),
+                                      F.count(F.lit(1)).cast("bigint").alias("unique_visitors"))
+    if day is not None:
+        out = out.withColumn(date_as, _day(day))
+    return out.select(entity, date_as, F.trunc(date_as, "month").alias("month_date"),
+                      "hits", "unique_visitors")
 
 
 def _slot(metric: str):
@@ -89,7 +99,7 @@ def cumulate_metric_arrays(previous: DataFrame | None, events: DataFrame, entity
     entities only.
     """
     d = _day(day)
-    today = (daily_metrics(events.where(on_day(ts, day)), entity, ts=ts)
+    today = (daily_metrics(events.where(on_day(ts, day)), entity, ts=ts, day=day)
              .select(entity, *[F.col(m).cast("bigint").alias(f"_t_{m}") for m in metrics]))
     month = F.trunc(d, "month")
     restart = align and _is_first_of_month(day)
