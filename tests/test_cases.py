@@ -263,3 +263,30 @@ def test_bucketed_star_join_needs_no_exchange(spark, data_dir, scratch):
     three_way = plan.split("BroadcastExchange")[0]
     assert "Exchange hashpartitioning" not in plan, plan
     assert three_way
+
+
+def test_key_checks(spark):
+    from cairn.operators.checks import (
+        duplicate_key_rows,
+        null_key_rows,
+        out_of_domain_rows,
+        overlapping_interval_rows,
+        union_checks,
+    )
+    df = spark.createDataFrame([("a", 1, 1, "star"), ("a", 1, 3, "good"), ("a", 3, 4, "meh"),
+                                (None, 5, 5, None), ("b", 2, 1, "bad")],
+                               "k string, s int, e int, c string")
+    out = union_checks([
+        duplicate_key_rows(df, ["k", "s"], "dup"),
+        null_key_rows(df, ["k"], "nulls"),
+        out_of_domain_rows(df, "c", ["star", "good", "average", "bad"], "domain"),
+        overlapping_interval_rows(df, ["k"], "s", "e", "overlap"),
+    ])
+    assert dict(rows(out)) == {"dup": 2, "nulls": 1, "domain": 1, "overlap": 3}
+
+
+def test_warehouse_key_checks_find_only_the_browser_fan_out(spark, data_dir):
+    from cairn.plans.checks import warehouse_key_checks
+    got = dict(rows(warehouse_key_checks(spark, f"{data_dir}/sf0.01")))
+    assert got.pop("user_devices_duplicate_key") > 0
+    assert set(got.values()) == {0}
