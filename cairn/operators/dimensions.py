@@ -97,16 +97,21 @@ def backfill_dimension(df: DataFrame, keys: Sequence[str], period: str, value: s
     Equal to running :func:`cumulate_dimension` once per period, in one job:
     rows are shuffled once on ``keys``; the per-period groups, the spine of
     idle periods (``sequence`` up to the next active period) and the running
-    records and carried class are all computed inside those partitions. With
-    ``records=None`` only the class and activity columns are built.
+    records and carried class are all computed inside those partitions (each
+    snapshot row holds all of its entity's records, so they meet anyway).
+
+    With ``records=None`` only the class and activity columns are built: the
+    per-period means then combine map-side before the shuffle, and only one
+    row per (entity, period) moves to the entity's partition, so even an
+    entity with a third of all rows costs one task a few dozen rows.
     """
     aggs = [F.avg(F.col(value).cast("double")).alias("_mean")]
     if records:
         aggs.append(_records(fields).alias("_new"))
-    per_period = (df.where(F.col(period) <= through)
-                    .repartition(*keys)
-                    .groupBy(*keys, period)
-                    .agg(*aggs))
+    rows = df.where(F.col(period) <= through)
+    if records:
+        rows = rows.repartition(*keys)
+    per_period = rows.groupBy(*keys, period).agg(*aggs)
     by_period = Window.partitionBy(*keys).orderBy(period)
     spine = (per_period
              .withColumn("_next", F.lead(period).over(by_period))

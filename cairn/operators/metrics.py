@@ -30,16 +30,15 @@ def daily_metrics(events: DataFrame, entity: str = "host", user: str = "user_id"
 
     Hits with a NULL user or entity are dropped after deduplication (a NULL
     device is kept); a NULL user drops its whole hit group, so that filter
-    runs first. Events are shuffled once on the user: that partitioning serves
-    both the hit deduplication and the per-user visitor count, so only small
-    per-(entity, day, user) partials cross the second exchange, and a hot
-    entity never lands in one task. With ``day`` the events are one day's and
-    the result is grouped by entity alone, partitioned ready for a join on it.
+    runs first. Three aggregations, each combining map-side before its
+    exchange: hits on (user, device, instant), which spreads even a hot user;
+    hits per (entity, day, user); then hits and visitors per (entity, day),
+    where a hot entity arrives as one partial row per task. With ``day`` the
+    events are one day's and the result is grouped by entity alone,
+    partitioned ready for a join on it.
     """
-    hits = (events.where(F.col(user).isNotNull())
-                  .repartition(user)
-                  .groupBy(user, device, ts).agg(F.min(entity).alias(entity))
-                  .where(F.col(entity).isNotNull()))
+    hits = (distinct_hits(events.where(F.col(user).isNotNull()), (user, device), ts, entity)
+            .where(F.col(entity).isNotNull()))
     date = F.to_date(ts) if day is None else _day(day)
     per_user = hits.groupBy(entity, date.alias(date_as), user).agg(F.count(F.lit(1)).alias("_hits"))
     keys = [entity, date_as] if day is None else [entity]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cairn.functions import changed, quality_class
+from cairn.functions import changed
 from cairn.operators.dimensions import (
     backfill_dimension,
     collect_records,
@@ -181,26 +181,21 @@ def actor_career_summary(spark: SparkSession, root: str) -> DataFrame:
     """One career line per actor: span, active years, credits, distinct
     films, mean rating and the latest non-NULL yearly class.
 
-    One shuffle on the actor: per-year partials are built inside the actor's
-    partition and folded into the career line there.
+    Two aggregations that both combine map-side (the career counts, and the
+    yearly classes reduced to the latest one), joined on the actor, so an
+    actor with a huge share of the credits never gathers them in one task.
     """
     films = _films(spark, root).where(F.col("year") <= THROUGH)
-    yearly = (films.repartition(*KEYS)
-                   .groupBy(*KEYS, "year")
-                   .agg(F.count(F.lit(1)).alias("_credits"),
-                        F.collect_set("filmid").alias("_films"),
-                        F.sum(F.col("rating").cast("double")).alias("_sum"),
-                        F.count("rating").alias("_rated"))
-                   .withColumn("_class", quality_class(F.col("_sum") / F.col("_rated"))))
-    return (yearly.groupBy(*KEYS)
-                  .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"),
-                       F.count(F.lit(1)).cast("int").alias("active_years"),
-                       F.sum("_credits").cast("bigint").alias("credits"),
-                       F.size(F.array_distinct(F.flatten(F.collect_list("_films")))).cast("bigint")
-                        .alias("distinct_films"),
-                       (F.sum("_sum") / F.sum("_rated")).alias("mean_rating"),
-                       F.max_by("_class", F.when(F.col("_class").isNotNull(), F.col("year")))
-                        .alias("current_class")))
+    career = films.groupBy(*KEYS).agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.count_distinct("year").cast("int").alias("active_years"),
+        F.count(F.lit(1)).cast("bigint").alias("credits"),
+        F.count_distinct("filmid").cast("bigint").alias("distinct_films"),
+        F.avg(F.col("rating").cast("double")).alias("mean_rating"))
+    latest = (period_quality(films, KEYS, "year", "rating")
+              .where(F.col("quality_class").isNotNull())
+              .groupBy(*KEYS).agg(F.max_by("quality_class", "year").alias("current_class")))
+    return career.join(latest, list(KEYS), "left")
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named like the tables.

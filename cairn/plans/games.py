@@ -48,11 +48,10 @@ def game_player_points(spark: SparkSession, root: str) -> DataFrame:
 def game_team_scores(spark: SparkSession, root: str) -> DataFrame:
     """Each team's score per game and whether it beat the only other team.
 
-    Rows are shuffled once on the game: keys, teams and the game-wide window
-    all live inside that partition.
+    Keys and teams are partial aggregations; only one row per team reaches
+    the game-wide window.
     """
-    games = _games(spark, root).repartition("game_id")
-    teams = (_key_points(games)
+    teams = (_key_points(_games(spark, root))
              .groupBy("game_id", "team_id")
              .agg(F.coalesce(F.sum("pts"), F.lit(0)).cast("bigint").alias("score")))
     per_game = Window.partitionBy("game_id")

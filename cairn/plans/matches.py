@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators.checks import column_cardinality, orphan_count
+from cairn.operators.checks import orphan_count
 from cairn.operators.joins import broadcast_if_small, star_join
 from cairn.operators.ranking import top_k_with_ties, top_with_ties
 from cairn.session import fresh_dir
@@ -98,10 +98,38 @@ def top_player_avg_kills(spark: SparkSession, root: str) -> DataFrame:
     return top_with_ties(per_player, "avg_kills")
 
 
+def _star_matches(spark: SparkSession, root: str, medal: str | None = None) -> DataFrame:
+    """Matches that yield star-join rows, with ``players`` (player rows) and
+    ``medal_rows`` (medal rows with a known medal, or only those named
+    ``medal``). Each player row of such a match appears ``medal_rows`` times
+    in the star join, and the match contributes ``players * medal_rows`` rows,
+    so the leaderboards over the star join can be computed from these counts
+    without ever forming the pairs."""
+    medals, maps = match_lookups(spark, root)
+    known = medals.select("medal_id", "medal_name")
+    if medal is not None:
+        known = known.where(F.col("medal_name") == medal)
+    medal_rows = (_t(spark, root, "medals_matches_players").select("match_id", "medal_id")
+                  .join(broadcast_if_small(known.select("medal_id")), "medal_id")
+                  .groupBy("match_id").agg(F.count(F.lit(1)).alias("medal_rows")))
+    players = (_t(spark, root, "match_details").groupBy("match_id")
+               .agg(F.count(F.lit(1)).alias("players")))
+    matches = (_t(spark, root, "matches").select("match_id", "mapid", "playlist_id")
+               .join(broadcast_if_small(maps.select("mapid", "map_name")), "mapid"))
+    return matches.join(medal_rows, "match_id").join(players, "match_id")
+
+
 def top_player_avg_kills_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """Highest mean kills over the medal-multiplied star-join rows."""
-    per_player = _star_rows(spark, root).groupBy("player_gamertag").agg(
-        F.avg("player_total_kills").alias("avg_kills")).where(F.col("avg_kills").isNotNull())
+    """Highest mean kills over the medal-multiplied star-join rows: each player
+    row weighs as many times as its match has medal rows."""
+    weights = _star_matches(spark, root).select("match_id", "medal_rows")
+    rows = _t(spark, root, "match_details").select("match_id", "player_gamertag", "player_total_kills") \
+        .join(weights, "match_id")
+    counted = F.when(F.col("player_total_kills").isNotNull(), F.col("medal_rows"))
+    per_player = (rows.groupBy("player_gamertag")
+                      .agg((F.sum(F.col("player_total_kills") * F.col("medal_rows")).cast("double")
+                            / F.sum(counted)).alias("avg_kills"))
+                      .where(F.col("avg_kills").isNotNull()))
     return top_with_ties(per_player, "avg_kills")
 
 
@@ -112,10 +140,15 @@ def top_playlist(spark: SparkSession, root: str) -> DataFrame:
     return top_with_ties(counts, "count_playlist_id")
 
 
+def _joined_rows() -> Column:
+    return F.col("players") * F.col("medal_rows")
+
+
 def top_playlist_as_written(spark: SparkSession, root: str) -> DataFrame:
     """The playlist with the most star-join rows (NULL playlists count 0)."""
-    counts = _star_rows(spark, root).groupBy("playlist_id").agg(
-        F.count("playlist_id").alias("count_playlist_id"))
+    counts = _star_matches(spark, root).groupBy("playlist_id").agg(
+        F.coalesce(F.sum(F.when(F.col("playlist_id").isNotNull(), _joined_rows())), F.lit(0))
+         .cast("bigint").alias("count_playlist_id"))
     return top_with_ties(counts, "count_playlist_id")
 
 
@@ -130,8 +163,8 @@ def top_map(spark: SparkSession, root: str) -> DataFrame:
 
 def top_map_as_written(spark: SparkSession, root: str) -> DataFrame:
     """The map with the most star-join rows."""
-    counts = _star_rows(spark, root).groupBy("mapid", "map_name").agg(
-        F.count("mapid").alias("count_mapid"))
+    counts = _star_matches(spark, root).groupBy("mapid", "map_name").agg(
+        F.sum(_joined_rows()).cast("bigint").alias("count_mapid"))
     return top_with_ties(counts, "count_mapid")
 
 
@@ -152,23 +185,41 @@ def top_map_for_medal(spark: SparkSession, root: str, medal: str = MEDAL) -> Dat
 
 
 def top_map_for_medal_as_written(spark: SparkSession, root: str, medal: str = MEDAL) -> DataFrame:
-    """The map with the most star-join rows of ``medal`` (counts ignored)."""
-    counts = (_star_rows(spark, root).where(F.col("medal_name") == medal)
-              .groupBy("mapid", "map_name").agg(F.count("mapid").alias("count_mapid")))
+    """The map with the most star-join rows of ``medal`` (counts ignored):
+    each such medal row repeats once per player row of its match."""
+    counts = (_star_matches(spark, root, medal)
+              .groupBy("mapid", "map_name").agg(F.sum(_joined_rows()).cast("bigint").alias("count_mapid")))
     return top_with_ties(counts, "count_mapid")
 
 
 # -- cardinality and layouts -----------------------------------------------------
 
+def _star_values(spark: SparkSession, root: str) -> DataFrame:
+    """The star join's (column_name, value) pairs for the four cardinality
+    columns, from the matches that yield rows and their player rows, without
+    forming the player x medal pairs."""
+    star = _star_matches(spark, root)
+    per_match = star.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+        for c in ("playlist_id", "mapid", "match_id")])))
+    players = (_t(spark, root, "match_details").select("match_id", "player_gamertag")
+               .join(star.select("match_id"), "match_id")
+               .select(F.lit("player_gamertag").alias("column_name"),
+                       F.col("player_gamertag").alias("value")))
+    return per_match.unionByName(players)
+
+
 def match_column_cardinality(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct playlists, maps, players and matches in the star join."""
-    return column_cardinality(_star_rows(spark, root), CARDINALITY_COLUMNS)
+    return (_star_values(spark, root).groupBy("column_name")
+            .agg(F.count_distinct("value").cast("bigint").alias("distinct_values")))
 
 
 def approx_match_column_cardinality(spark: SparkSession, root: str) -> DataFrame:
-    """The same four counts from HLL sketches in one pass."""
-    return column_cardinality(_star_rows(spark, root), CARDINALITY_COLUMNS, approx=True,
-                              out="approx_distinct_values")
+    """The same four counts from HLL sketches, which combine map-side."""
+    return (_star_values(spark, root).groupBy("column_name")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("value", 14)).cast("bigint")
+                 .alias("approx_distinct_values")))
 
 
 def store_layouts(spark: SparkSession, root: str, store: str) -> dict[str, str]:
@@ -231,22 +282,25 @@ def match_referential_check(spark: SparkSession, root: str) -> DataFrame:
 # -- per-player match statistics --------------------------------------------------
 
 def _player_rows(spark: SparkSession, root: str) -> DataFrame:
-    # Everything below is keyed by match first: one shuffle on match_id per
-    # input serves the deduplication, the per-player groups and the joins.
-    return _t(spark, root, "match_details").repartition("match_id").dropDuplicates()
+    return _t(spark, root, "match_details").dropDuplicates()
 
 
 def player_match_stats(spark: SparkSession, root: str) -> DataFrame:
     """One row per (match, player): kills, deaths, assists, win flag, medals
-    earned and the match's map."""
+    earned and the match's map.
+
+    Both per-player groups combine map-side and come out partitioned on
+    (match, player), so they join without another exchange; a crowded match
+    is split by adaptive execution when it meets the match table.
+    """
     stats = _player_rows(spark, root).groupBy("match_id", "player_gamertag").agg(
         F.sum("player_total_kills").alias("kills"),
         F.sum("player_total_deaths").alias("deaths"),
         F.sum("player_total_assists").alias("assists"),
         F.max("did_win").alias("did_win"))
-    medals = (_t(spark, root, "medals_matches_players").repartition("match_id").dropDuplicates()
+    medals = (_t(spark, root, "medals_matches_players").dropDuplicates()
               .groupBy("match_id", "player_gamertag").agg(F.sum("count").alias("medals")))
-    maps = _t(spark, root, "matches").select("match_id", "mapid").repartition("match_id")
+    maps = _t(spark, root, "matches").select("match_id", "mapid")
     return (stats.join(medals, ["match_id", "player_gamertag"], "left")
                  .join(maps, "match_id", "left")
                  .select("match_id", "player_gamertag", "mapid", "kills", "deaths", "assists",
@@ -325,22 +379,22 @@ def match_win_features(spark: SparkSession, root: str) -> DataFrame:
     # Free-for-all players (no team) form a team of one.
     side = F.coalesce(F.col("team_id").cast("string"), F.concat(F.lit("solo:"), F.col("player_gamertag")))
     rows = rows.withColumn("_side", side)
-    in_match, in_side = Window.partitionBy("match_id"), Window.partitionBy("match_id", "_side")
-    features = {}
-    for c in ("kills", "deaths", "assists", "medals"):
-        team = F.sum(c).over(in_side)
-        rest = F.sum(c).over(in_match) - team
-        n_rest = F.count(F.lit(1)).over(in_match) - F.count(F.lit(1)).over(in_side)
-        features[f"team_{c}"] = team
-        features[f"rest_{c}_avg"] = F.when(n_rest > 0, rest / n_rest).otherwise(0.0)
-        features[f"team_{c}_avg"] = team / F.count(F.lit(1)).over(in_side)
-    out = rows.select("match_id", "player_gamertag", "did_win", "completion_date",
-                      "kills", "deaths", "assists", "medals",
-                      F.coalesce("rank", F.lit(0.0)).alias("rank"),
-                      F.col("is_team_game").cast("double").alias("team_game"),
-                      *[v.alias(k) for k, v in features.items()])
-    for c in ("kills", "deaths", "assists", "medals"):
-        out = out.withColumn(f"edge_{c}", F.col(f"team_{c}_avg") - F.col(f"rest_{c}_avg"))
+    measures = ("kills", "deaths", "assists", "medals")
+    # Team and match totals are aggregates joined back, not windows, so a
+    # crowded match is pre-combined and, on the join, split across tasks.
+    sides = rows.groupBy("match_id", "_side").agg(
+        F.count(F.lit(1)).alias("_side_n"), *[F.sum(c).alias(f"_side_{c}") for c in measures])
+    totals = rows.groupBy("match_id").agg(
+        F.count(F.lit(1)).alias("_all_n"), *[F.sum(c).alias(f"_all_{c}") for c in measures])
+    joined = rows.join(sides, ["match_id", "_side"]).join(totals, "match_id")
+    rest_n = F.col("_all_n") - F.col("_side_n")
+    out = joined.select("match_id", "player_gamertag", "did_win", "completion_date",
+                        "kills", "deaths", "assists", "medals",
+                        F.coalesce("rank", F.lit(0.0)).alias("rank"),
+                        F.col("is_team_game").cast("double").alias("team_game"),
+                        *[(F.col(f"_side_{c}") / F.col("_side_n")
+                           - F.when(rest_n > 0, (F.col(f"_all_{c}") - F.col(f"_side_{c}")) / rest_n)
+                              .otherwise(0.0)).alias(f"edge_{c}") for c in measures])
     return out
 
 

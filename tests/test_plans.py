@@ -36,9 +36,11 @@ def test_backfill_shuffles_once_on_the_actor(spark, data_dir):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_history_backfill_adds_no_shuffle(spark, data_dir):
-    history = actors._history(spark, os.path.join(data_dir, "sf0.001"), 2020)
-    assert plan_of(history).count("Exchange hashpartitioning") == 1
+def test_history_adds_no_shuffle_to_its_snapshots(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    snapshots = plan_of(actors._snapshots(spark, root, 2020)).count("Exchange hashpartitioning")
+    history = plan_of(actors._history(spark, root, 2020)).count("Exchange hashpartitioning")
+    assert history == snapshots == 2
 
 
 def test_day_filter_reaches_the_scan(spark, data_dir):
@@ -59,6 +61,16 @@ def test_partition_read_lists_one_partition(spark, scratch):
     assert all("current_year=2021" in f for f in one.inputFiles())
 
 
+def test_as_written_leaderboards_form_no_pairs(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for job in (matches.top_player_avg_kills_as_written, matches.top_map_as_written,
+                matches.top_playlist_as_written, matches.match_column_cardinality):
+        plan = plan_of(job(spark, root))
+        # Only per-match counts meet the player rows: the medal rows are
+        # aggregated before any join with them.
+        assert "count_medals" not in plan
+
+
 def test_lookups_are_broadcast(spark, data_dir):
     plan = plan_of(matches._star_rows(spark, os.path.join(data_dir, "sf0.001")))
     assert plan.count("BroadcastHashJoin") >= 2
