@@ -123,9 +123,17 @@ def write_bucketed(df: DataFrame, table: str, keys: Sequence[str], buckets: int,
        .saveAsTable(table))
 
 
-def write_sorted(df: DataFrame, path: str, sort_by: Iterable[str | Column]) -> None:
-    """Overwrite a Parquet folder with ``df``, rows sorted inside each file."""
-    df.sortWithinPartitions(*sort_by).write.mode("overwrite").parquet(path)
+def write_sorted(df: DataFrame, path: str, sort_by: Iterable[str | Column],
+                 table: str | None = None) -> None:
+    """Overwrite a Parquet folder with ``df``, rows sorted inside each file
+    (no shuffle: each task sorts its own rows). With ``table`` the folder is
+    also registered, replacing any catalog table of that name."""
+    writer = df.sortWithinPartitions(*sort_by).write.mode("overwrite")
+    if table is None:
+        writer.parquet(path)
+        return
+    df.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
+    writer.format("parquet").option("path", path).saveAsTable(table)
 
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
