@@ -19,7 +19,8 @@ from cairn.operators.checks import orphan_count
 from cairn.operators.joins import broadcast_if_small, star_join
 from cairn.operators.ranking import top_k_with_ties, top_with_ties
 from cairn.session import fresh_dir
-from cairn.sources import data_files, read_table, write_bucketed, write_sorted
+from cairn.operators.layout import compare_layouts, layout_files, store_layouts
+from cairn.sources import read_table, write_bucketed
 
 BUCKETS = 16
 BUCKETED = {
@@ -222,40 +223,15 @@ def approx_match_column_cardinality(spark: SparkSession, root: str) -> DataFrame
                  .alias("approx_distinct_values")))
 
 
-def store_layouts(spark: SparkSession, root: str, store: str) -> dict[str, str]:
-    """Write the star join once per sort order; returns layout -> folder."""
-    rows = _star_rows(spark, root)
-    paths = {}
-    for layout, order in LAYOUTS.items():
-        paths[layout] = f"{store}/{layout}"
-        write_sorted(rows, paths[layout], order)
-    return paths
-
-
 def match_layout_sizes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Data files, rows and bytes of the star join stored under each sort order."""
-    paths = store_layouts(spark, root, store or fresh_dir(spark, "match-layouts"))
-    out = None
-    for layout, path in paths.items():
-        files = data_files(spark, path).agg(F.count(F.lit(1)).alias("files"),
-                                            F.sum("file_size_in_bytes").cast("bigint").alias("total_bytes"))
-        rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-        one = (files.withColumn("layout", F.lit(layout))
-                    .join(rows.withColumn("layout", F.lit(layout)), "layout")
-                    .select("layout", "files", "rows", "total_bytes"))
-        out = one if out is None else out.unionByName(one)
-    return out
+    return compare_layouts(_star_rows(spark, root), LAYOUTS, store or fresh_dir(spark, "match-layouts"))
 
 
 def match_table_file_sizes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Every data file of the two stored layouts with its size."""
-    paths = store_layouts(spark, root, store or fresh_dir(spark, "match-layouts"))
-    out = None
-    for layout, path in paths.items():
-        one = data_files(spark, path).select(F.lit(layout).alias("layout"), "file_path",
-                                             "file_size_in_bytes")
-        out = one if out is None else out.unionByName(one)
-    return out
+    rows = _star_rows(spark, root)
+    return layout_files(rows, store_layouts(rows, LAYOUTS, store or fresh_dir(spark, "match-layouts")))
 
 
 # -- integrity ----------------------------------------------------------------

@@ -4,7 +4,6 @@ late hosts, month ends and fan-out through the star join."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from cairn.functions import quality_class
 from cairn.operators.activity import (
