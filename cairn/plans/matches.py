@@ -55,9 +55,14 @@ def match_lookups(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
 def ingest_match_files(spark: SparkSession, root: str, store: str,
                        buckets: int = BUCKETS) -> None:
     """Store the three match-keyed inputs as catalog tables bucketed and
-    sorted on ``match_id``, replacing earlier tables of the same names."""
+    sorted on ``match_id``, replacing earlier tables of the same names, and
+    expose the two lookups as views ``medals`` and ``maps`` with ``name``
+    renamed to ``medal_name`` / ``map_name``."""
     for name, table in BUCKETED.items():
         write_bucketed(_t(spark, root, name), table, ["match_id"], buckets, f"{store}/{table}")
+    medals, maps = match_lookups(spark, root)
+    medals.createOrReplaceTempView("medals")
+    maps.createOrReplaceTempView("maps")
 
 
 def match_files_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
