@@ -345,3 +345,24 @@ GROUP BY s.actor, s.quality_class, s.is_active, s.current_year
 
 ACTORS_BACKFILL_SQL = _backfill_sql("")
 ACTORS_2021_SNAPSHOT_SQL = _backfill_sql("WHERE s.current_year = 2021")
+
+
+def actor_idle_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Per actor with idle years through 2021: the number of idle spells (runs
+    of years without credits between active years, or after the last one) and
+    the longest one in years, read off the type-2 history, whose inactive
+    streaks are exactly those runs."""
+    history = _history(spark, root, THROUGH)
+    idle = history.where(~F.col("is_active"))
+    length = F.col("end_date") - F.col("start_date") + 1
+    # A class change inside an idle run cannot happen (idle years carry the
+    # class), so each inactive history row is one whole idle spell.
+    return idle.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("idle_spells"),
+                                   F.max(length).cast("int").alias("longest_idle_years"))
+
+
+ACTOR_IDLE_SPELLS_SQL = """
+WITH h AS (""" + ACTORS_HISTORY_AS_OF_2021_SQL + """)
+SELECT actor, count(*) AS idle_spells, CAST(max(end_date - start_date + 1) AS INTEGER) AS longest_idle_years
+FROM h WHERE NOT is_active GROUP BY actor
+"""

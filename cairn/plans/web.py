@@ -469,3 +469,38 @@ SELECT CAST(DATE '2023-01-01' + 7 * g.cohort AS DATE) AS cohort_start, g.week_of
        coalesce(a.active_users, 0) / g.cohort_users AS retention
 FROM grid g LEFT JOIN act a ON a.cohort = g.cohort AND a.week_offset = g.week_offset
 """
+
+
+def host_visitor_retention(spark: SparkSession, root: str, first_month: dt.date = START,
+                           second_month: dt.date = dt.date(2023, 2, 1)) -> DataFrame:
+    """Per host: distinct January visitors, how many of them visit again in
+    February, and that share. Visitors are the users of deduplicated hits, as
+    in the daily metrics; distinct (host, month, user) combine map-side, so the
+    hot host costs partial rows, not its events."""
+    events = _events(spark, root)
+    hits = distinct_hits(events.where(F.col("user_id").isNotNull())).where(F.col("host").isNotNull())
+    month = F.trunc(F.to_date("event_time"), "month")
+    visits = hits.select("host", "user_id", month.alias("_month")).distinct()
+    first, second = F.lit(first_month), F.lit(second_month)
+    per_user = (visits.where(F.col("_month").isin(first, second))
+                      .groupBy("host", "user_id")
+                      .agg(F.max(F.col("_month") == first).alias("_first"),
+                           F.max(F.col("_month") == second).alias("_second"))
+                      .where("_first"))
+    return (per_user.groupBy("host")
+                    .agg(F.count(F.lit(1)).alias("first_month_visitors"),
+                         F.sum(F.col("_second").cast("int")).cast("bigint").alias("returning_visitors"))
+                    .withColumn("retention", F.col("returning_visitors") / F.col("first_month_visitors")))
+
+
+HOST_VISITOR_RETENTION_SQL = "WITH " + _HITS + """,
+v AS (SELECT DISTINCT host, user_id, CAST(date_trunc('month', event_time) AS DATE) AS m FROM hits
+      WHERE user_id IS NOT NULL AND host IS NOT NULL),
+jan AS (SELECT host, user_id FROM v WHERE m = DATE '2023-01-01'),
+feb AS (SELECT host, user_id FROM v WHERE m = DATE '2023-02-01')
+SELECT jan.host, count(*) AS first_month_visitors,
+       CAST(count(feb.user_id) AS BIGINT) AS returning_visitors,
+       count(feb.user_id) / count(*) AS retention
+FROM jan LEFT JOIN feb ON feb.host = jan.host AND feb.user_id = jan.user_id
+GROUP BY jan.host
+"""

@@ -21,6 +21,7 @@ BATCH = [
     (actors, "actor_class_transitions", "ACTOR_CLASS_TRANSITIONS_SQL"),
     (actors, "actor_films_repeated_credits", "ACTOR_FILMS_REPEATED_CREDITS_SQL"),
     (actors, "actor_career_summary", "ACTOR_CAREER_SUMMARY_SQL"),
+    (actors, "actor_idle_spells", "ACTOR_IDLE_SPELLS_SQL"),
     (games, "game_details_key_conflicts", "GAME_DETAILS_KEY_CONFLICTS_SQL"),
     (games, "game_player_points", "GAME_PLAYER_POINTS_SQL"),
     (games, "game_team_scores", "GAME_TEAM_SCORES_SQL"),
@@ -43,6 +44,7 @@ BATCH = [
     (web, "daily_active_users", "DAILY_ACTIVE_USERS_SQL"),
     (web, "user_growth_accounting", "USER_GROWTH_ACCOUNTING_SQL"),
     (web, "user_retention_cohorts", "USER_RETENTION_COHORTS_SQL"),
+    (web, "host_visitor_retention", "HOST_VISITOR_RETENTION_SQL"),
     (matches, "match_files_ingest", "MATCH_FILES_INGEST_SQL"),
     (matches, "match_star_join", "MATCH_STAR_JOIN_SQL"),
     (matches, "top_player_avg_kills", "TOP_PLAYER_AVG_KILLS_SQL"),
