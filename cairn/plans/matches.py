@@ -394,8 +394,9 @@ def match_win_model(spark: SparkSession, root: str, cutoff: dt.datetime = MODEL_
     rows = match_win_features(spark, root).withColumn("label", F.col("did_win").cast("double"))
     for c in MODEL_FEATURES:
         rows = rows.withColumn(c, F.col(c).cast("double"))
-    train = rows.where(F.col("completion_date") < F.lit(cutoff))
-    score = rows.where(F.col("completion_date") >= F.lit(cutoff))
+    edge = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    train = rows.where(F.col("completion_date") < edge)
+    score = rows.where(F.col("completion_date") >= edge)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),

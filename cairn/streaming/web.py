@@ -159,10 +159,13 @@ def _late_rows_sink(report: str, progress: str, lateness_days: int):
             earlier = spark.read.parquet(progress).where(F.col("batch_id") < batch_id)
             newest = earlier.agg(F.max("max_event_time")).first()[0]
         if newest is not None:
-            watermark = newest - dt.timedelta(days=lateness_days)
+            # Built from text so the wall-clock value does not shift with
+            # the session or process time zone.
+            watermark = F.lit((newest - dt.timedelta(days=lateness_days)).isoformat(sep=" ")) \
+                .cast("timestamp_ntz")
             late = (batch.withColumn("event_date", F.to_date("event_time"))
-                         .where(F.date_add("event_date", 1).cast("timestamp_ntz") <= F.lit(watermark))
-                         .withColumn("watermark", F.lit(watermark).cast("timestamp_ntz")))
+                         .where(F.date_add("event_date", 1).cast("timestamp_ntz") <= watermark)
+                         .withColumn("watermark", watermark))
             (late.withColumn("batch_id", F.lit(batch_id))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("batch_id").parquet(report))

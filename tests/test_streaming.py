@@ -89,3 +89,17 @@ def test_late_events_report(spark, data_dir, scratch):
     # newest event of an earlier batch.
     bad = report.where("cast(date_add(event_date, 1) as timestamp_ntz) > watermark").count()
     assert report.count() > 0 and bad == 0
+
+
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/Los_Angeles"])
+def test_counts_do_not_depend_on_the_session_time_zone(spark, data_dir, scratch, oracle, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        root = os.path.join(data_dir, "sf0.01")
+        assert_same(streams.stream_host_daily_hits(spark, root, scratch("tz")), oracle,
+                    streams.HOST_DAILY_HITS_SQL)
+        assert_same(streams.stream_host_hourly_traffic(spark, root, scratch("tz")), oracle,
+                    streams.HOST_HOURLY_TRAFFIC_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
