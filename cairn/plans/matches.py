@@ -383,9 +383,15 @@ MODEL_FEATURES = ("kills", "deaths", "assists", "medals", "rank", "team_game",
                   "edge_kills", "edge_deaths", "edge_assists", "edge_medals")
 
 
-def match_win_model(spark: SparkSession, root: str, cutoff: dt.datetime = MODEL_CUTOFF) -> DataFrame:
+def match_win_model(spark: SparkSession, root: str, cutoff: dt.datetime = MODEL_CUTOFF,
+                    store: str | None = None) -> DataFrame:
     """Logistic regression on matches completed before ``cutoff``; scores the
-    players of matches completed on or after it."""
+    players of matches completed on or after it.
+
+    The features are written once to the shared folder and read back, so
+    training (several passes) and scoring do not each re-run the joins that
+    build them.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
@@ -394,6 +400,9 @@ def match_win_model(spark: SparkSession, root: str, cutoff: dt.datetime = MODEL_
     rows = match_win_features(spark, root).withColumn("label", F.col("did_win").cast("double"))
     for c in MODEL_FEATURES:
         rows = rows.withColumn(c, F.col(c).cast("double"))
+    path = store or fresh_dir(spark, "win-features")
+    rows.write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)
     edge = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     train = rows.where(F.col("completion_date") < edge)
     score = rows.where(F.col("completion_date") >= edge)
