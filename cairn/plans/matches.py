@@ -20,7 +20,7 @@ from cairn.operators.joins import broadcast_if_small, star_join
 from cairn.operators.ranking import top_k_with_ties, top_with_ties
 from cairn.session import fresh_dir
 from cairn.operators.layout import compare_layouts, layout_files, store_layouts
-from cairn.sources import read_table, write_bucketed
+from cairn.sources import SCHEMAS, read_csv, read_table, write_bucketed
 
 BUCKETS = 16
 BUCKETED = {
@@ -43,6 +43,18 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+MATCH_INPUTS = ("matches", "match_details", "medals_matches_players", "medals", "maps")
+
+
+def read_match_inputs(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The five match inputs with their declared schemas, from
+    ``<root>/<name>.parquet`` or, with ``fmt="csv"``, from headered
+    ``<root>/<name>.csv`` files or folders (typed, never inferred)."""
+    if fmt == "csv":
+        return {n: read_csv(spark, f"{root.rstrip('/')}/{n}.csv", schema=SCHEMAS[n]) for n in MATCH_INPUTS}
+    return {n: _t(spark, root, n) for n in MATCH_INPUTS}
+
+
 def match_lookups(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Medals and maps with ``name`` renamed to ``medal_name`` / ``map_name``."""
     medals = _t(spark, root, "medals").withColumnRenamed("name", "medal_name")
@@ -53,16 +65,16 @@ def match_lookups(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
 # -- ingest and the star join -------------------------------------------------
 
 def ingest_match_files(spark: SparkSession, root: str, store: str,
-                       buckets: int = BUCKETS) -> None:
+                       buckets: int = BUCKETS, fmt: str = "parquet") -> None:
     """Store the three match-keyed inputs as catalog tables bucketed and
     sorted on ``match_id``, replacing earlier tables of the same names, and
     expose the two lookups as views ``medals`` and ``maps`` with ``name``
     renamed to ``medal_name`` / ``map_name``."""
+    inputs = read_match_inputs(spark, root, fmt)
     for name, table in BUCKETED.items():
-        write_bucketed(_t(spark, root, name), table, ["match_id"], buckets, f"{store}/{table}")
-    medals, maps = match_lookups(spark, root)
-    medals.createOrReplaceTempView("medals")
-    maps.createOrReplaceTempView("maps")
+        write_bucketed(inputs[name], table, ["match_id"], buckets, f"{store}/{table}")
+    inputs["medals"].withColumnRenamed("name", "medal_name").createOrReplaceTempView("medals")
+    inputs["maps"].withColumnRenamed("name", "map_name").createOrReplaceTempView("maps")
 
 
 def match_files_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

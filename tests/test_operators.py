@@ -67,3 +67,17 @@ def test_expanding_the_history_restores_the_snapshots(spark, data_dir):
     joined = masks.join(calendar, ["user_id", "device_id"])
     assert joined.count() == masks.count()
     assert joined.where("days <> active_days").count() == 0
+
+
+def test_match_ingest_from_csv_equals_parquet(spark, data_dir, scratch):
+    from cairn.plans import matches
+    root = os.path.join(data_dir, "sf0.001")
+    folder = scratch("csv-inputs")
+    for name in matches.MATCH_INPUTS:
+        spark.read.parquet(f"{root}/{name}.parquet").write.option("header", "true").csv(f"{folder}/{name}.csv")
+    counts = {}
+    for fmt, where in (("csv", folder), ("parquet", root)):
+        matches.ingest_match_files(spark, where, scratch(f"buckets-{fmt}"), fmt=fmt)
+        counts[fmt] = {t: sorted(map(repr, spark.table(t).collect())) for t in matches.BUCKETED.values()}
+        assert [c for c in spark.table("medals").columns if "name" in c] == ["medal_name"]
+    assert counts["csv"] == counts["parquet"]
