@@ -198,7 +198,7 @@ def actor_career_summary(spark: SparkSession, root: str) -> DataFrame:
     return career.join(latest, list(KEYS), "left")
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named like the tables.
+# DuckDB SQL stating what each job above returns, over views named like the tables.
 
 _SNAPSHOT_CTES = """
 yearly AS (

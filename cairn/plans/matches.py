@@ -3,9 +3,10 @@ keep ties, cardinality and layout reports, integrity checks, per-player match
 statistics and a win model.
 
 The default leaderboards read each table at its own grain (one match, one
-player row, one medal row). The ``*_as_written`` ones read the star join,
-where every player row of a match pairs with every medal row of it, so counts
-and means are multiplied by medal rows, exactly as the original analysis did.
+player row, one medal row). The ``*_as_written`` ones answer over the star
+join, where every player row of a match pairs with every medal row of it, so
+counts and means are weighted by medal rows; they keep that naive join's
+answers available for comparison.
 """
 
 from __future__ import annotations
@@ -428,7 +429,7 @@ def match_win_model(spark: SparkSession, root: str, cutoff: dt.datetime = MODEL_
         vector_to_array("probability")[1].alias("win_probability"))
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named like the tables.
+# DuckDB SQL stating what each job above returns, over views named like the tables.
 
 _STAR = """star AS (
   SELECT m.match_id, m.mapid, m.playlist_id, m.game_variant_id, m.map_variant_id,

@@ -79,7 +79,7 @@ def stream_late_events_report(spark: SparkSession, root: str, store: str | None
         return spark.createDataFrame([], LATE_REPORT_SCHEMA)
 
 
-# Reference SQL (DuckDB): what each stream's result equals once the whole
+# DuckDB SQL stating what each stream's result equals once the whole
 # table has arrived, over views named like the tables.
 
 WEB_EVENTS_INGEST_SQL = """

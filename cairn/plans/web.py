@@ -288,7 +288,7 @@ def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return retention_cohorts(_user_days(spark, root), "user_id", START, SPAN_END)
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named like the tables.
+# DuckDB SQL stating what each job above returns, over views named like the tables.
 
 _HITS = """hits AS (
   SELECT user_id, device_id, event_time, min(host) AS host
