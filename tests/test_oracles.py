@@ -68,8 +68,9 @@ BATCH = [
     (streams, "stream_user_device_activity", "USER_DEVICE_ACTIVITY_SQL"),
 ]
 
-# Period-by-period loads run one job per day or year; the small tables keep
-# them quick while still crossing month ends and idle years.
+# Period-by-period loads run one job per day or year; the smallest tables and
+# the odd copy keep them quick while still crossing month ends, idle years,
+# NULL keys and repeated rows.
 LOADS = [
     (actors, "actors_yearly_load", "ACTORS_2021_SNAPSHOT_SQL"),
     (actors, "actors_history_scd_rolling", "ACTORS_HISTORY_AS_OF_2021_SQL"),
@@ -94,7 +95,8 @@ def test_job_matches_sql(spark, data_dir, folder, module, job, sql):
     assert_same(getattr(module, job)(spark, root), _con(root), getattr(module, sql))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,job,sql", LOADS, ids=[b[1] for b in LOADS])
-def test_load_matches_sql(spark, data_dir, module, job, sql):
-    root = os.path.join(data_dir, "sf0.001")
+def test_load_matches_sql(spark, data_dir, folder, module, job, sql):
+    root = os.path.join(data_dir, folder)
     assert_same(getattr(module, job)(spark, root), _con(root), getattr(module, sql))
