@@ -20,17 +20,27 @@ def top_with_ties(df: DataFrame, measure: str) -> DataFrame:
 
 
 def top_k_with_ties(df: DataFrame, measure: str, k: int, rank_as: str = "rank",
-                    partition_by: Sequence[str] = ()) -> DataFrame:
+                    partition_by: Sequence[str] = (), spread_by: str | None = None,
+                    buckets: int = 64) -> DataFrame:
     """Rows ranked within the top ``k`` by descending ``measure``, where rank is
     1 + the number of rows with a strictly greater value, so ties at the k-th
     place all stay.
 
-    Per partition (a day, say) this is a window rank; over the whole table the
-    k-th value is found by a distributed top-k first and only rows at or above
-    it are ranked.
+    Per partition (a day, say) this is a window rank. With ``spread_by`` each
+    partition is first split into ``buckets`` hash buckets of that column and
+    ranked there: a row in the partition's top ``k`` is also in its bucket's
+    top ``k``, and so is every row above it, so ranking only those candidates
+    again gives the exact ranks while no task holds a whole partition.
+
+    Over the whole table the k-th value is found by a distributed top-k first
+    and only rows at or above it are ranked.
     """
     if partition_by:
         w = Window.partitionBy(*partition_by).orderBy(F.col(measure).desc())
+        if spread_by is not None:
+            bucket = F.pmod(F.hash(spread_by), F.lit(buckets))
+            local = Window.partitionBy(*partition_by, bucket).orderBy(F.col(measure).desc())
+            df = df.withColumn("_local", F.rank().over(local)).where(F.col("_local") <= k).drop("_local")
         return df.withColumn(rank_as, F.rank().over(w).cast("int")).where(F.col(rank_as) <= k)
     kth = df.orderBy(F.col(measure).desc()).limit(k).select(F.min(measure)).scalar()
     top = df.where(F.col(measure) >= kth)

@@ -182,9 +182,11 @@ def approx_host_daily_visitors(spark: SparkSession, root: str, lg_config_k: int
 
 
 def top_hosts_by_day(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """The ``k`` busiest hosts of each day by hits, ties kept."""
+    """The ``k`` busiest hosts of each day by hits, ties kept. Hosts are
+    pre-ranked in hash buckets per day, so a day's hosts never meet in one
+    task; only the bucket winners are ranked per day."""
     daily = host_daily_metrics(spark, root).select("activity_date", "host", "hits")
-    return top_k_with_ties(daily, "hits", k, partition_by=["activity_date"])
+    return top_k_with_ties(daily, "hits", k, partition_by=["activity_date"], spread_by="host")
 
 
 # -- user-device date lists --------------------------------------------------

@@ -205,6 +205,20 @@ def test_month_end_restarts_arrays(spark):
     assert loose.first().hit_array == [1, 4]
 
 
+def test_bucketed_per_group_top_k_is_exact(spark):
+    import random
+    rng = random.Random(7)
+    data = [(d, f"h{i}", rng.choice([1, 2, 3, 5, 5, 8, 8, 8])) for d in range(3) for i in range(200)]
+    df = spark.createDataFrame(data, "d int, h string, n int")
+    plain = top_k_with_ties(df, "n", 3, partition_by=["d"])
+    spread = top_k_with_ties(df, "n", 3, partition_by=["d"], spread_by="h", buckets=7)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, spread.collect()))
+    # Brute force: rank = 1 + hosts of the day with strictly more.
+    expected = sorted((d, h, n, 1 + sum(1 for d2, _, n2 in data if d2 == d and n2 > n))
+                      for d, h, n in data)
+    assert sorted(map(tuple, spread.collect())) == [e for e in expected if e[3] <= 3]
+
+
 def test_ties_are_kept(spark):
     df = spark.createDataFrame([("a", 3), ("b", 3), ("c", 1)], "k string, n int")
     assert sorted(r.k for r in top_with_ties(df, "n").collect()) == ["a", "b"]
