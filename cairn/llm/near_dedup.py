@@ -174,9 +174,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     placed = classes.select("class_id", "signature").mapInArrow(
         _bands, "class_id long, band int, bucket long")
+    # Merge hints: these id tables grow with the corpus and are never broadcast.
     shared = (placed.groupBy("band", "bucket").agg(F.count("*").alias("members"))
               .filter("members > 1")
-              .withColumn("parts", F.ceil(F.col("members") / (BLOCK // 2)).cast("int")))
+              .withColumn("parts", F.ceil(F.col("members") / (BLOCK // 2)).cast("int")).hint("merge"))
     part = F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int")
     blocks = (placed.join(shared, ["band", "bucket"]).withColumn("part", part)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -188,10 +189,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     promising = staged(members.groupBy(*keys).applyInArrow(
         lambda block: _promising(block, threshold), members.schema), "promising")
 
-    wanted = promising.select(F.col("class_id").alias("id")).distinct()
+    wanted = promising.select(F.col("class_id").alias("id")).distinct().hint("merge")
     sets = texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "class_id long, shingles binary")
-    links = promising.join(sets, "class_id").groupBy(*keys).applyInArrow(
-        lambda block: _confirmed(block, percent), "a long, b long")
+    links = staged(promising.join(sets, "class_id").groupBy(*keys).applyInArrow(
+        lambda block: _confirmed(block, percent), "a long, b long"), "links")
     found = connected_components(links)
 
     labelled = (classes.select("set_hash", "class_id")
