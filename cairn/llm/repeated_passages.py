@@ -9,8 +9,6 @@ the equal windows and the smallest document of each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,33 +21,51 @@ from cairn.sources.tables import read_table
 LENGTH = 50
 ANCHOR = 24
 SPAN = LENGTH - ANCHOR + 1
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 
 
-def _packed(columns: dict[str, np.ndarray]) -> bytes:
-    """Numpy columns as one compressed Arrow stream."""
-    sink = pa.BufferOutputStream()
-    table = pa.table({k: pa.array(v) for k, v in columns.items()})
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_table(table)
-    return sink.getvalue().to_pybytes()
+def _packed(columns: list[np.ndarray], text: bytes = b"") -> bytes:
+    """Integer columns of one length and a text, compressed."""
+    raw = np.stack([c.astype(np.int64) for c in columns]).tobytes() + text
+    sizes = np.array([len(columns[0]), len(raw)], np.int64).tobytes()
+    return sizes + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def _unpacked(payloads: list[bytes], columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The columns of all payloads, their texts, and the rows of each payload."""
+    tables, texts, counts = [np.empty((columns, 0), np.int64)], [b""], []
+    for payload in payloads:
+        rows, size = np.frombuffer(payload[:16], np.int64).tolist()
+        raw = pa.decompress(payload[16:], size, codec="zstd", asbytes=True)
+        tables.append(np.frombuffer(raw, np.int64, rows * columns).reshape(columns, rows))
+        texts.append(raw[8 * rows * columns:])
+        counts.append(rows)
+    return np.concatenate(tables, axis=1), np.frombuffer(b"".join(texts), np.uint8), np.array(counts, np.int64)
 
 
-def _unpacked(payloads: list[bytes]) -> dict[str, np.ndarray] | None:
-    tables = [pa.ipc.open_stream(p).read_all() for p in payloads]
-    if not tables:
-        return None
-    table = pa.concat_tables(tables)
-    return {name: table.column(name).to_numpy() for name in table.column_names}
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The even 40-bit number that stands for an anchor within its block.
+
+    A block holds about as many anchors at any size of input, so chance
+    equality stays rare, and it only moves some bytes in vain.
+    """
+    return (hashes >> np.uint64(24)) & np.uint64((1 << 40) - 2)
+
 
+def _five_bytes(numbers: np.ndarray) -> bytes:
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
 
-def _by_block(block: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[tuple[int, bytes]]:
-    order = np.argsort(block, kind="stable")
-    block = block[order]
-    edges = np.flatnonzero(np.diff(block)) + 1
-    for at in np.split(order, edges) if len(order) else ():
-        yield at, _packed({k: v[at] for k, v in columns.items()})
+
+def _from_five_bytes(payloads: list[bytes]) -> np.ndarray:
+    data = np.frombuffer(b"".join(payloads), np.uint8).reshape(-1, 5)
+    return np.pad(data, ((0, 0), (0, 3))).view("<u8").ravel()
+
+
+def _by_value(values: np.ndarray) -> list[np.ndarray]:
+    """Where each distinct value stands."""
+    order = np.argsort(values, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(values[order])) + 1) if len(order) else []
 
 
 def _windowed(x: np.ndarray, width: int, op: np.ufunc) -> np.ndarray:
@@ -109,20 +125,18 @@ def _firsts(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _offer(texts: pa.Table, blocks: int) -> pa.Table:
-    """Distinct anchors of a part, sent to their blocks."""
-    rows, part = [], texts.column("part")[0].as_py()
+    """Distinct anchors of a part, sent to their blocks; odd numbers stand for
+    those that several of its documents have."""
+    part = texts.column("part")[0].as_py()
     texts = _Texts(texts)
     anchors = texts.anchors()
     ids = texts.ids[anchors["row"]]
     order, first = _firsts(anchors["hash"], ids)
-    if len(first):
-        last = np.r_[first[1:], len(order)] - 1
-        hashes = anchors["hash"][order[first]]
-        several = ids[order[first]] != ids[order[last]]
-        block = (hashes % np.uint64(blocks)).astype(np.int32)
-        rows = [(int(block[at[0]]), part, payload)
-                for at, payload in _by_block(block, {"hash": hashes, "several": several})]
-    return _rows(rows)
+    last = np.r_[first[1:], len(order)][: len(first)] - 1
+    hashes = anchors["hash"][order[first]]
+    numbers = _short(hashes) | (ids[order[first]] != ids[order[last]]).astype(np.uint64)
+    block = (hashes % np.uint64(blocks)).astype(np.int32)
+    return _rows([(int(block[at[0]]), part, _five_bytes(numbers[at])) for at in _by_value(block)])
 
 
 def _rows(rows: list[tuple[int, int, bytes]]) -> pa.Table:
@@ -133,16 +147,15 @@ def _rows(rows: list[tuple[int, int, bytes]]) -> pa.Table:
 
 def _shared(offers: pa.Table) -> pa.Table:
     """Tell each part which of its anchors occur in several documents."""
-    payloads, parts = offers.column("payload").to_pylist(), offers.column("part").to_numpy()
-    tables = [_unpacked([p]) for p in payloads]
-    hashes = np.concatenate([t["hash"] for t in tables])
-    several = np.concatenate([t["several"] for t in tables])
-    part = np.repeat(parts, [len(t["hash"]) for t in tables])
-    order, first = _firsts(hashes)
+    payloads, block = offers.column("payload").to_pylist(), offers.column("to")[0].as_py()
+    numbers = _from_five_bytes(payloads)
+    part = np.repeat(offers.column("part").to_numpy(), [len(p) // 5 for p in payloads])
+    order, first = _firsts(numbers >> np.uint64(1))
     sizes = np.diff(np.r_[first, len(order)])
-    wanted = order[np.repeat((sizes > 1) | np.maximum.reduceat(several[order], first), sizes)]
-    return _rows([(int(part[wanted[at[0]]]), -1, payload)
-                  for at, payload in _by_block(part[wanted], {"hash": hashes[wanted]})])
+    several = np.maximum.reduceat(numbers[order] & np.uint64(1), first) > 0
+    wanted = order[np.repeat((sizes > 1) | several, sizes)]
+    return _rows([(int(part[wanted[at[0]]]), block, _five_bytes(numbers[wanted[at]]))
+                  for at in _by_value(part[wanted])])
 
 
 def _gathered(data: np.ndarray, low: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -177,28 +190,28 @@ def _send(texts: pa.Table, shared: pa.Table, blocks: int) -> pa.Table:
     Their spans pass through a group of their own, so a passage in very many
     documents reaches its block once from each part.
     """
-    wanted = _unpacked(shared.column("payload").to_pylist())
-    if wanted is None or not texts.num_rows:
+    if not shared.num_rows:
         return _rows([])
     part = texts.column("part")[0].as_py()
     texts = _Texts(texts)
     anchors = texts.anchors()
-    hashes = np.sort(wanted["hash"])
-    place = np.minimum(np.searchsorted(hashes, anchors["hash"]), len(hashes) - 1)
-    anchors = {k: v[hashes[place] == anchors["hash"]] for k, v in anchors.items()}
-    ids, sizes = texts.ids[anchors["row"]], anchors["high"] - anchors["low"]
-    first, repeated = _repeats(texts.data, anchors["low"], sizes, anchors["hash"], ids)
-    begin = anchors["low"] - texts.starts[anchors["row"]]
-    rows = [(-1 - part, part, _packed({"id": ids[repeated], "start": begin[repeated],
-                                       "end": (begin + sizes)[repeated]}))] if len(repeated) else []
-    first = first[np.argsort(anchors["hash"][first])]
-    columns = {"hash": anchors["hash"], "id": ids, "start": begin, "size": sizes,
-               "lead": anchors["at"] - anchors["low"]}
-    block = (anchors["hash"][first] % np.uint64(blocks)).astype(np.int32)
-    for at, payload in _by_block(block, {k: v[first] for k, v in columns.items()}):
-        own = first[at]
-        text = _packed({"data": _gathered(texts.data, anchors["low"][own], sizes[own])})
-        rows.append((int(block[at[0]]), part, len(payload).to_bytes(8, "little") + payload + text))
+    payloads = shared.column("payload").to_pylist()
+    sender = np.repeat(shared.column("part").to_numpy().astype(np.uint64), [len(p) // 5 for p in payloads])
+    wanted = np.sort((sender << np.uint64(40)) | _from_five_bytes(payloads) & ~np.uint64(1))
+    block = anchors["hash"] % np.uint64(blocks)
+    own = (block << np.uint64(40)) | _short(anchors["hash"])
+    found = wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own
+    anchors, block = {k: v[found] for k, v in anchors.items()}, block[found].astype(np.int32)
+
+    ids, low, sizes = texts.ids[anchors["row"]], anchors["low"], anchors["high"] - anchors["low"]
+    first, repeated = _repeats(texts.data, low, sizes, anchors["hash"], ids)
+    start, lead = low - texts.starts[anchors["row"]], anchors["at"] - low
+    rows = [(-1 - part, part, _packed([ids[repeated], start[repeated], (start + sizes)[repeated]]))]
+    first = np.sort(first)
+    for at in _by_value(block[first]):
+        at = first[at]
+        rows.append((int(block[at[0]]), part, _packed(
+            [ids[at], start[at], sizes[at], lead[at]], _gathered(texts.data, low[at], sizes[at]).tobytes())))
     return _rows(rows)
 
 
@@ -207,13 +220,9 @@ def _removed(sent: pa.Table) -> pa.Table:
     parts, payloads = sent.column("part").to_numpy(), sent.column("payload").to_pylist()
     if sent.column("to")[0].as_py() < 0:
         return _rows([(int(p), -1, payload) for p, payload in zip(parts, payloads)])
-    heads = [8 + int.from_bytes(p[:8], "little") for p in payloads]
-    tables = [_unpacked([p[8:head]]) for p, head in zip(payloads, heads)]
-    data = _unpacked([p[head:] for p, head in zip(payloads, heads)])["data"]
-    part = np.repeat(parts, [len(t["id"]) for t in tables])
-    hashes, ids, start, sizes, lead = (
-        np.concatenate([t[k] for t in tables]) for k in ("hash", "id", "start", "size", "lead"))
-    low = np.cumsum(sizes) - sizes
+    (ids, start, sizes, lead), data, counts = _unpacked(payloads, 4)
+    part, low = np.repeat(parts, counts), np.cumsum(sizes) - sizes
+    hashes = range_hashes(prefix_hashes(data), low + lead, low + lead + ANCHOR)
     first, repeated = _repeats(data, low, sizes, hashes, ids)
 
     # Equal windows hold the anchor at the same place, so each place sorts alone.
@@ -221,13 +230,14 @@ def _removed(sent: pa.Table) -> pa.Table:
     members = np.diff(np.r_[group, len(order)])
     several = np.repeat(members > 1, members)
     number, rows = np.repeat(np.arange(len(group)), members)[several], first[order[several]]
+    suffixes = Suffixes(_gathered(data, low[rows], sizes[rows]), LENGTH)
+    low[rows] = np.cumsum(sizes[rows]) - sizes[rows]
     windows = sizes[rows] - LENGTH + 1
     at = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
     rows, key = np.repeat(rows, windows), np.repeat(number * SPAN, windows)
     key += lead[rows] - at
     order = np.argsort(key, kind="stable")
     rows, at, key = rows[order], at[order], key[order]
-    suffixes = Suffixes(data, LENGTH)
     order = suffixes.sort(low[rows] + at, key)
     rows, at, key = rows[order], at[order], key[order]
     same = suffixes.same_as_previous(low[rows] + at)
@@ -244,16 +254,14 @@ def _removed(sent: pa.Table) -> pa.Table:
     owner = np.r_[repeated, rows[new]].astype(np.int64)
     begin = np.r_[start[repeated], start[rows[new]] + at[new]]
     end = np.r_[(start + sizes)[repeated], start[rows[new]] + at[last] + LENGTH]
-    spans = {"id": ids[owner], "start": begin, "end": end}
-    return _rows([(int(part[owner[i[0]]]), -1, payload) for i, payload in _by_block(part[owner], spans)])
+    return _rows([(int(part[owner[i[0]]]), -1, _packed([ids[owner[i]], begin[i], end[i]]))
+                  for i in _by_value(part[owner])])
 
 
 def _cut(texts: pa.Table, removed: pa.Table) -> pa.Table:
     """Apply the removed spans to a part's texts."""
-    spans = _unpacked(removed.column("payload").to_pylist()) or {
-        k: np.empty(0, np.int64) for k in ("id", "start", "end")}
-    order, first = _firsts(spans["id"])
-    own = {int(spans["id"][at[0]]): at for at in np.split(order, first[1:])} if len(order) else {}
+    (ids, start, end), _, _ = _unpacked(removed.column("payload").to_pylist(), 3)
+    own = {int(ids[at[0]]): at for at in _by_value(ids)}
     out = []
     for key, text in zip(texts.column("id").to_pylist(), texts.column("text").to_pylist()):
         data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
@@ -261,8 +269,8 @@ def _cut(texts: pa.Table, removed: pa.Table) -> pa.Table:
             out.append((key, len(data), [], data.tobytes()))
             continue
         change = np.zeros(len(data) + 1, np.int64)
-        np.add.at(change, np.minimum(spans["start"][own[key]], len(data)), 1)
-        np.add.at(change, np.minimum(spans["end"][own[key]], len(data)), -1)
+        np.add.at(change, np.minimum(start[own[key]], len(data)), 1)
+        np.add.at(change, np.minimum(end[own[key]], len(data)), -1)
         gone = np.cumsum(change[:-1]) > 0
         edges = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8))).reshape(-1, 2)
         out.append((key, len(data), edges.tolist(), data[~gone].tobytes()))
