@@ -38,7 +38,7 @@ def attribute(ends: np.ndarray, sections: np.ndarray) -> np.ndarray:
     bytes; both begin at 0 and cover the text. A token that crosses a boundary
     goes to the section that holds most of its bytes, the earliest if equal.
     """
-    starts = np.r_[0, ends[:-1]]
+    starts = np.r_[0, ends][:-1]
     first = np.searchsorted(sections, starts, side="right")
     last = np.searchsorted(sections, ends, side="left")
     owner = first.copy()
