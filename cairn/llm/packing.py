@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.staging import staged
-from cairn.llm.word_tokens import WORD_TOKENIZER, WordEncoder, tokenizer_path
+from cairn.llm.word_tokens import WORD_TOKENIZER, tokenizer_path, word_encoder
 from cairn.sources.tables import read_table
 
 CAPACITY = 4096
@@ -31,7 +31,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Encode whole texts, end each with id 1, and cut those over 4096 ids."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer), np.array([END], "<u4").tobytes()
+        encoder, end = word_encoder(tokenizer), np.array([END], "<u4").tobytes()
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):

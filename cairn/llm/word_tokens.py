@@ -1,21 +1,23 @@
 """Token ids of whole texts from a tokenizer that never joins words.
 
 Such a tokenizer gives a run without white space the same ids wherever it
-stands, so each distinct run is encoded once per task and then looked up.
+stands, so each distinct run is encoded once and then looked up.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
+from functools import lru_cache
 from unicodedata import normalize
 
 import numpy as np
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-SEPARATOR = "<|startoftext|>"
-REMEMBERED = 300_000
+WORD_END = "</w>"
+REMEMBERED = 1_000_000
 # str.split() also parts at these four, which are no white space to the tokenizer.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 SPACE = re.compile("[^\\S\x1c-\x1f]+")
@@ -31,20 +33,36 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.separator = self.tokenizer.token_to_id(SEPARATOR)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[k for token, k in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, runs: list[str]) -> None:
-        plain = [r for r in runs if SEPARATOR not in r]
-        for at in range(0, len(plain), 5000):
-            some = plain[at: at + 5000]
-            ids = self._ids(SEPARATOR.join(some))
-            for run, own in zip(some, np.split(ids, np.flatnonzero(ids == self.separator))):
-                self.known[run] = own[own != self.separator].tobytes()
-        for run in set(runs).difference(plain):
+        """Letters are one word and the ASCII punctuation behind them another;
+        such words encode many at a time, all other runs one by one."""
+        words, marked, others = set(), [], []
+        for run in runs:
+            base = run.rstrip(string.punctuation)
+            small, marks = base.lower(), run[len(base):]
+            if small.isalpha() and "Σ" not in base or not base:  # its small form depends on its place
+                parts = [part for part in (small, marks) if part]
+                marked.append((run, parts))
+                words.update(parts)
+            else:
+                others.append(run)
+        words = list(words.difference(self.known))
+        for at in range(0, len(words), 50):
+            some = words[at: at + 50]
+            ids = self._ids(" ".join(some))
+            for word, own in zip(some, np.split(ids, np.flatnonzero(self.ends[ids]) + 1)):
+                self.known[word] = own.tobytes()
+        for run, parts in marked:
+            self.known[run] = b"".join(map(self.known.__getitem__, parts))
+        for run in others:
             self.known[run] = self._ids(run).tobytes()
 
     def encode(self, text: str | None) -> bytes:
@@ -58,3 +76,9 @@ class WordEncoder:
                 missing = set(runs)
             self._learn(list(missing))
         return b"".join(map(self.known.__getitem__, runs))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return WordEncoder(path)
