@@ -235,6 +235,6 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = find_personal_data(read_table(spark, folder, "documents"), train_tagger())
     joined = lambda column: F.array_join(F.transform(
         column, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"),
+    number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, KINDS), F.sha2(joined("base"), 256).alias("base_sha256"),
                         joined("spans").alias("spans"))

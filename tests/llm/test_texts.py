@@ -3,10 +3,11 @@
 import json
 import re
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 
-from cairn.llm.personal_data import KINDS, find_personal_data, pattern_spans, train_tagger
+from cairn.llm.personal_data import KINDS, document_personal_data, find_personal_data, pattern_spans, train_tagger
 from cairn.llm.token_counts import section_token_counts
 from cairn.llm.tool_calls import argument_errors, link_tool_calls
 
@@ -53,6 +54,18 @@ def test_tagger_adds_other_spellings(spark):
     assert find_personal_data(docs.limit(0), train_tagger()).count() == 0
 
 
+def test_table_summary_matches_plain_searches(spark, data_dir):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_dir}/odd/documents.parquet").collect()}
+    rows = document_personal_data(spark, f"{data_dir}/odd").collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        base = sorted(brute_spans(texts[r.doc_id]), key=lambda s: (s[0], KINDS.index(s[1])))
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[1] == k for s in base) for k in KINDS]
+        joined = [f"{kind}:{start}:{end}" for start, kind, end in base]
+        assert r.base_sha256 == sha256(",".join(joined).encode()).hexdigest()
+        assert set(joined) <= set(r.spans.split(","))
+
+
 def test_section_counts_add_up(spark):
     from cairn.llm.token_counts import RANKS, _encoding
     from cairn.llm.word_tokens import tokenizer_path
