@@ -1,8 +1,6 @@
 """Lookups and star joins.
 
-Small dimensions are broadcast only after a bounded row count proves them
-small; anything larger falls back to the planner's own choice (sort-merge, or
-a broadcast that adaptive execution picks from measured sizes).
+The planner picks each join's strategy from measured sizes.
 """
 
 from __future__ import annotations
@@ -12,19 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
 
 def enrich_distinct(df: DataFrame, lookup: DataFrame, on: Sequence[str] | str,
                     columns: Sequence[str]) -> DataFrame:
@@ -41,14 +26,14 @@ def star_join(matches: DataFrame, details: DataFrame, medal_rows: DataFrame,
     repeated rows multiply.
 
     Read from tables bucketed on ``match_id`` the three-way join needs no
-    exchange; the two lookups are broadcast once their size is checked.
+    exchange.
     """
     m = matches.select("match_id", "mapid", "playlist_id", "game_variant_id", "map_variant_id")
     md = details.select("match_id", "player_gamertag", "player_total_kills",
                         "player_total_deaths", "did_win", "team_id")
     mmp = medal_rows.select("match_id", "medal_id", F.col("count").alias("count_medals"))
-    names = broadcast_if_small(medals.select("medal_id", F.col("name").alias("medal_name")))
-    places = broadcast_if_small(maps.select("mapid", F.col("name").alias("map_name")))
+    names = medals.select("medal_id", F.col("name").alias("medal_name"))
+    places = maps.select("mapid", F.col("name").alias("map_name"))
     joined = m.join(md, "match_id").join(mmp, "match_id")
     return (joined.join(names, "medal_id").join(places, "mapid")
                   .select("match_id", "mapid", "playlist_id", "game_variant_id", "map_variant_id",

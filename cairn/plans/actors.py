@@ -185,14 +185,14 @@ def actor_career_summary(spark: SparkSession, root: str) -> DataFrame:
     yearly classes reduced to the latest one), joined on the actor, so an
     actor with a huge share of the credits never gathers them in one task.
     """
-    films = _films(spark, root).where(F.col("year") <= THROUGH)
+    films = _films(spark, root)
     career = films.groupBy(*KEYS).agg(
         F.min("year").alias("first_year"), F.max("year").alias("last_year"),
         F.count_distinct("year").cast("int").alias("active_years"),
         F.count(F.lit(1)).cast("bigint").alias("credits"),
         F.count_distinct("filmid").cast("bigint").alias("distinct_films"),
         F.avg(F.col("rating").cast("double")).alias("mean_rating"))
-    latest = (period_quality(films, KEYS, "year", "rating")
+    latest = (period_quality(films.where(F.col("year") <= THROUGH), KEYS, "year", "rating")
               .where(F.col("quality_class").isNotNull())
               .groupBy(*KEYS).agg(F.max_by("quality_class", "year").alias("current_class")))
     return career.join(latest, list(KEYS), "left")
@@ -271,19 +271,20 @@ ACTORS_HISTORY_AS_OF_2021_SQL = _HISTORY_SQL.format(through=THROUGH)
 ACTORS_HISTORY_INCREMENT_AS_WRITTEN_SQL = """
 WITH h AS (""" + ACTORS_HISTORY_AS_OF_2020_SQL + """),
 s AS (""" + ACTOR_SNAPSHOT_CLASSES_SQL + """),
-cy AS (SELECT * FROM s WHERE current_year = 2021),
-ly AS (SELECT * FROM h WHERE end_date = 2020)
-SELECT ly.actor, ly.quality_class, ly.is_active, ly.start_date, CAST(2021 AS INTEGER) AS end_date
-FROM cy JOIN ly ON ly.actor = cy.actor
-WHERE ly.is_active = cy.is_active AND ly.quality_class = cy.quality_class
-UNION ALL
-SELECT ly.actor, ly.quality_class, ly.is_active, ly.start_date, ly.end_date
-FROM cy JOIN ly ON ly.actor = cy.actor
-WHERE ly.is_active <> cy.is_active OR ly.quality_class <> cy.quality_class
-UNION ALL
-SELECT cy.actor, cy.quality_class, cy.is_active, CAST(2021 AS INTEGER), CAST(2021 AS INTEGER)
-FROM cy JOIN ly ON ly.actor = cy.actor
-WHERE ly.is_active <> cy.is_active OR ly.quality_class <> cy.quality_class
+-- Whether an open interval ends: unknown, and then lost, when a class is NULL.
+judged AS (
+  SELECT h.*, s.quality_class AS new_class, s.is_active AS new_active,
+         s.is_active <> h.is_active OR s.quality_class <> h.quality_class AS ended
+  FROM h JOIN s USING (actor) WHERE h.end_date = 2020 AND s.current_year = 2021),
+intervals AS (
+  SELECT actor, unnest(CASE
+    WHEN ended THEN [{'c': quality_class, 'a': is_active, 'f': start_date, 't': 2020},
+                     {'c': new_class, 'a': new_active, 'f': 2021, 't': 2021}]
+    WHEN NOT ended THEN [{'c': quality_class, 'a': is_active, 'f': start_date, 't': 2021}] END) AS i
+  FROM judged)
+SELECT actor, i.c AS quality_class, i.a AS is_active, CAST(i.f AS INTEGER) AS start_date,
+       CAST(i.t AS INTEGER) AS end_date
+FROM intervals
 UNION ALL
 SELECT actor, quality_class, is_active, start_date, end_date FROM h WHERE end_date < 2020
 """
@@ -313,13 +314,9 @@ career AS (
   SELECT actor, min(year) AS first_year, max(year) AS last_year,
          CAST(count(DISTINCT year) AS INTEGER) AS active_years, count(*) AS credits,
          count(DISTINCT filmid) AS distinct_films, avg(CAST(rating AS DOUBLE)) AS mean_rating
-  FROM actor_films WHERE year <= 2021 GROUP BY actor)
+  FROM actor_films GROUP BY actor)
 SELECT c.*, s.quality_class AS current_class
-FROM career c JOIN snap s ON s.actor = c.actor AND s.current_year = 2021
-"""
-
-ACTOR_SNAPSHOT_2021_FLAT_SQL = "WITH " + _SNAPSHOT_CTES.format(through=THROUGH) + """
-SELECT actor, quality_class, is_active, current_year FROM snap WHERE current_year = 2021
+FROM career c LEFT JOIN snap s ON s.actor = c.actor AND s.current_year = 2021
 """
 
 _FILM = ("struct_pack(year := f.year, film := f.film, votes := f.votes, rating := f.rating, "

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.sources import read_partition, stored_partitions, write_partition
+from cairn.sources import read_partition, replace_partition, stored_partitions
 
 
 def run_periods(spark: SparkSession, store: str, column: str, periods: Sequence,
@@ -15,14 +15,16 @@ def run_periods(spark: SparkSession, store: str, column: str, periods: Sequence,
 
     Each step reads only the previous period's partition and replaces its own,
     so the lineage never grows and a stopped run resumes at the first period
-    missing from the store. Later periods depend on earlier ones, so a gap
+    missing from the store. A period without rows is stored too. Later periods depend on earlier ones, so a gap
     restarts the run from that gap.
     """
     stored = set(stored_partitions(spark, store, column))
     first = next((i for i, p in enumerate(periods) if str(p) not in stored), len(periods))
     for i in range(first, len(periods)):
         previous = read_partition(spark, store, column, periods[i - 1]) if i > 0 else None
-        write_partition(step(previous, periods[i]), store, column)
+        if i > 0 and previous is None:
+            raise RuntimeError(f"{store} lacks {column}={periods[i - 1]}, on which {periods[i]} builds")
+        replace_partition(step(previous, periods[i]), store, column, periods[i])
 
 
 def run_period(spark: SparkSession, store: str, column: str, period, previous_period,
@@ -31,4 +33,4 @@ def run_period(spark: SparkSession, store: str, column: str, period, previous_pe
     previous = None
     if previous_period is not None and str(previous_period) in stored_partitions(spark, store, column):
         previous = read_partition(spark, store, column, previous_period)
-    write_partition(step(previous, period), store, column)
+    replace_partition(step(previous, period), store, column, period)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators.checks import orphan_count
-from cairn.operators.joins import broadcast_if_small, star_join
+from cairn.operators.joins import star_join
 from cairn.operators.ranking import top_k_with_ties, top_with_ties
 from cairn.session import fresh_dir
 from cairn.operators.layout import compare_layouts, layout_files, store_layouts
@@ -129,12 +129,12 @@ def _star_matches(spark: SparkSession, root: str, medal: str | None = None) -> D
     if medal is not None:
         known = known.where(F.col("medal_name") == medal)
     medal_rows = (_t(spark, root, "medals_matches_players").select("match_id", "medal_id")
-                  .join(broadcast_if_small(known.select("medal_id")), "medal_id")
+                  .join(known.select("medal_id"), "medal_id")
                   .groupBy("match_id").agg(F.count(F.lit(1)).alias("medal_rows")))
     players = (_t(spark, root, "match_details").groupBy("match_id")
                .agg(F.count(F.lit(1)).alias("players")))
     matches = (_t(spark, root, "matches").select("match_id", "mapid", "playlist_id")
-               .join(broadcast_if_small(maps.select("mapid", "map_name")), "mapid"))
+               .join(maps.select("mapid", "map_name"), "mapid"))
     return matches.join(medal_rows, "match_id").join(players, "match_id")
 
 
@@ -175,7 +175,7 @@ def top_map(spark: SparkSession, root: str) -> DataFrame:
     """The known map with the most matches."""
     _, maps = match_lookups(spark, root)
     matches = _t(spark, root, "matches").select("match_id", "mapid")
-    counts = (matches.join(broadcast_if_small(maps.select("mapid", "map_name")), "mapid")
+    counts = (matches.join(maps.select("mapid", "map_name"), "mapid")
                      .groupBy("mapid", "map_name").agg(F.count(F.lit(1)).alias("count_mapid")))
     return top_with_ties(counts, "count_mapid")
 
@@ -194,11 +194,11 @@ def _distinct_medal_rows(spark: SparkSession, root: str) -> DataFrame:
 def top_map_for_medal(spark: SparkSession, root: str, medal: str = MEDAL) -> DataFrame:
     """The map where the most ``medal`` medals are earned (medal counts summed)."""
     medals, maps = match_lookups(spark, root)
-    wanted = broadcast_if_small(medals.where(F.col("medal_name") == medal).select("medal_id"))
+    wanted = medals.where(F.col("medal_name") == medal).select("medal_id")
     rows = _distinct_medal_rows(spark, root).join(wanted, "medal_id")
     matches = _t(spark, root, "matches").select("match_id", "mapid")
     counts = (rows.join(matches, "match_id")
-                  .join(broadcast_if_small(maps.select("mapid", "map_name")), "mapid")
+                  .join(maps.select("mapid", "map_name"), "mapid")
                   .groupBy("mapid", "map_name").agg(F.sum("count").alias("count_mapid")))
     return top_with_ties(counts, "count_mapid")
 
@@ -328,7 +328,7 @@ def map_playlist_match_counts(spark: SparkSession, root: str) -> DataFrame:
     _, maps = match_lookups(spark, root)
     counts = _t(spark, root, "matches").groupBy("mapid", "playlist_id").agg(
         F.count(F.lit(1)).alias("matches"))
-    return (counts.join(broadcast_if_small(maps.select("mapid", "map_name")), "mapid", "left")
+    return (counts.join(maps.select("mapid", "map_name"), "mapid", "left")
                   .select("mapid", "playlist_id", "map_name", "matches"))
 
 
@@ -339,7 +339,7 @@ def medal_counts_by_map(spark: SparkSession, root: str) -> DataFrame:
     matches = _t(spark, root, "matches").select("match_id", "mapid")
     per = (rows.join(matches, "match_id")
                .groupBy("mapid", "medal_id").agg(F.sum("count").cast("bigint").alias("medals")))
-    return (per.join(broadcast_if_small(medals.select("medal_id", "medal_name")), "medal_id", "left")
+    return (per.join(medals.select("medal_id", "medal_name"), "medal_id", "left")
                .select("mapid", "medal_id", "medal_name", "medals"))
 
 
@@ -363,7 +363,7 @@ def match_win_features(spark: SparkSession, root: str) -> DataFrame:
     """Per (match, player) with a known outcome: own statistics and how the
     player's team compares with the rest of the match. Outcomes of other rows
     are never used."""
-    stats = player_match_stats(spark, root).where(F.col("did_win").isNotNull())
+    stats = player_match_stats(spark, root)
     teams = _player_rows(spark, root).groupBy("match_id", "player_gamertag").agg(
         F.max("team_id").alias("team_id"), F.avg("spartan_rank").alias("rank"))
     matches = _t(spark, root, "matches").select("match_id", "completion_date", "is_team_game")
@@ -382,7 +382,8 @@ def match_win_features(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("_all_n"), *[F.sum(c).alias(f"_all_{c}") for c in measures])
     joined = rows.join(sides, ["match_id", "_side"]).join(totals, "match_id")
     rest_n = F.col("_all_n") - F.col("_side_n")
-    out = joined.select("match_id", "player_gamertag", "did_win", "completion_date",
+    known = joined.where(F.col("did_win").isNotNull())
+    out = known.select("match_id", "player_gamertag", "did_win", "completion_date",
                         "kills", "deaths", "assists", "medals",
                         F.coalesce("rank", F.lit(0.0)).alias("rank"),
                         F.col("is_team_game").cast("double").alias("team_game"),

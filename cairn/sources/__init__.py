@@ -7,6 +7,7 @@ from cairn.sources.tables import (
     read_csv,
     read_partition,
     read_table,
+    replace_partition,
     stored_partitions,
     stream_table,
     write_bucketed,
@@ -15,7 +16,7 @@ from cairn.sources.tables import (
 )
 
 __all__ = [
-    "SCHEMAS", "data_files", "read_csv", "read_partition", "read_table",
+    "SCHEMAS", "data_files", "read_csv", "read_partition", "read_table", "replace_partition",
     "stored_partitions", "stream_table", "write_bucketed", "write_partition",
     "write_sorted",
 ]

@@ -74,6 +74,15 @@ def write_partition(df: DataFrame, path: str, column: str) -> None:
        .parquet(path))
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
+    """Store ``df`` as the partition ``column=value``, in place of what is there.
+
+    An empty result is stored too, as files without rows: it clears an earlier
+    one and shows that the period is done.
+    """
+    df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     """Partition values already stored under ``path`` (empty if no store yet).
 

@@ -3,7 +3,9 @@ idle years, NULLs inside streaks, new and vanished entities, bit weights,
 late hosts, month ends and fan-out through the star join."""
 
 import datetime as dt
+import os
 
+from pyspark.sql import functions as F
 
 from cairn.functions import quality_class
 from cairn.operators.activity import (
@@ -18,7 +20,7 @@ from cairn.operators.history import scd2_backfill, scd2_increment, scd2_incremen
 from cairn.operators.joins import enrich_distinct
 from cairn.operators.metrics import backfill_metric_arrays, cumulate_metric_arrays, daily_metrics
 from cairn.operators.ranking import top_k_with_ties, top_with_ties
-from cairn.plans import matches
+from cairn.plans import actors, matches
 from cairn.sources import SCHEMAS
 
 D = dt.date
@@ -303,3 +305,24 @@ def test_warehouse_key_checks_find_only_the_browser_fan_out(spark, data_dir):
     got = dict(rows(warehouse_key_checks(spark, f"{data_dir}/sf0.01")))
     assert got.pop("user_devices_duplicate_key") > 0
     assert set(got.values()) == {0}
+
+
+def test_career_counts_later_years(spark, tmp_path):
+    credits = [("Ann", "a1", 2020, "x", 1, 8.5, "f1"), ("Ann", "a1", 2022, "y", 1, 2.0, "f2"), ("Bo", "b1", 2023, "z", 1, 5.0, "f3")]
+    spark.createDataFrame(credits, "actor string, actorid string, year int, film string, votes int, rating double, filmid string") \
+        .selectExpr("actor", "actorid", "year", "film", "votes", "cast(rating as float) rating", "filmid") \
+        .write.parquet(f"{tmp_path}/actor_films.parquet")
+    got = {r.actor: (r.credits, r.last_year, r.current_class) for r in actors.actor_career_summary(spark, str(tmp_path)).collect()}
+    assert got == {"Ann": (2, 2022, "star"), "Bo": (1, 2023, None)}
+
+
+def test_win_features_ignore_other_outcomes(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    for name in ("matches", "medals_matches_players"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    hidden = F.when(F.crc32("player_gamertag") % 2 == 0, F.col("did_win"))
+    spark.read.parquet(f"{root}/match_details.parquet").withColumn("did_win", hidden) \
+        .write.parquet(f"{tmp_path}/match_details.parquet")
+    whole, part = (matches.match_win_features(spark, r) for r in (root, str(tmp_path)))
+    seen = part.count()
+    assert 0 < seen < whole.count() and part.exceptAll(whole).count() == 0

@@ -4,8 +4,10 @@ run resumes at the first period not stored, and stepping equals backfilling."""
 import datetime as dt
 import os
 
-from cairn.plans import actors, web
-from cairn.plans.incremental import run_period
+import pytest
+
+from cairn.plans import actors, incremental, web
+from cairn.plans.incremental import run_period, run_periods
 from cairn.sources import read_partition, stored_partitions
 
 
@@ -64,3 +66,26 @@ def test_increment_leaves_previous_history(spark, data_dir, scratch):
     assert stored_partitions(spark, store, "current_year") == ["2020", "2021"]
     kept = read_partition(spark, store, "current_year", 2020).select(*actors.HISTORY_COLUMNS)
     assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, actors._history(spark, root, 2020).collect()))
+
+
+def test_periods_without_rows_are_stored(spark, scratch):
+    store, ran = scratch("periods"), []
+    rows = spark.range(3).withColumnRenamed("id", "n")
+
+    def step(previous, period):
+        ran.append(period)
+        return rows.where(f"n < {period - 1}").selectExpr("n", f"{period} AS period")
+
+    run_periods(spark, store, "period", [1, 2, 3], step)
+    run_periods(spark, store, "period", [1, 2, 3, 4], step)
+    assert ran == [1, 2, 3, 4]
+    assert [len(_snapshot(spark, store, "period", p)) for p in (1, 2, 3, 4)] == [0, 1, 2, 3]
+    # Running a period again with no rows clears it.
+    run_period(spark, store, "period", 3, 2, lambda previous, period: rows.where("false").selectExpr("n", "3 AS period"))
+    assert _snapshot(spark, store, "period", 3) == []
+
+
+def test_missing_previous_period_fails(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "read_partition", lambda *args: None)
+    with pytest.raises(RuntimeError, match="lacks period=1"):
+        run_periods(spark, scratch("gap"), "period", [1, 2], lambda previous, period: spark.range(1).selectExpr("id AS n", f"{period} AS period"))
