@@ -16,11 +16,15 @@ from cairn.operators.activity import _day
 
 
 def user_days(events: DataFrame, user: str, ts: str, start, end,
-              date_as: str = "activity_date") -> DataFrame:
-    """Distinct (user, calendar day) in ``[start, end]``, anonymous rows dropped."""
+              date_as: str = "activity_date", distinct: bool = True) -> DataFrame:
+    """Distinct (user, calendar day) in ``[start, end]``, anonymous rows dropped.
+
+    With ``distinct=False`` repeats stay, which saves a shuffle where they do
+    not matter."""
     d = F.to_date(ts)
-    return (events.where(F.col(user).isNotNull() & (d >= _day(start)) & (d <= _day(end)))
-                  .select(user, d.alias(date_as)).distinct())
+    days = (events.where(F.col(user).isNotNull() & (d >= _day(start)) & (d <= _day(end)))
+                  .select(user, d.alias(date_as)))
+    return days.distinct() if distinct else days
 
 
 def _calendar(spark: SparkSession, start, end, date_as: str) -> DataFrame:
@@ -72,8 +76,7 @@ def approx_active_user_windows(activity: DataFrame, user: str, start, end,
     """Distinct users per trailing window from mergeable HLL sketches.
 
     One sketch per day is built with partial aggregation; a window's estimate
-    is the union of its days' sketches, so no raw user id crosses the per-day
-    boundary.
+    is the union of its days' sketches. ``activity`` may repeat its rows.
     """
     daily = activity.groupBy(date_as).agg(F.hll_sketch_agg(user, lg_config_k).alias("_sketch"))
     spark = activity.sparkSession

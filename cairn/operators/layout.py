@@ -12,11 +12,15 @@ from cairn.sources import data_files, write_sorted
 
 def store_layouts(df: DataFrame, layouts: Mapping[str, Sequence[str]], root: str) -> dict[str, str]:
     """Write ``df`` once per named sort order (rows sorted inside each file)
-    below ``root``, replacing earlier copies; returns layout -> folder."""
+    below ``root``, replacing earlier copies; returns layout -> folder.
+
+    ``df`` is computed once: later layouts are written from the first one."""
     paths = {}
     for name, order in layouts.items():
         paths[name] = f"{root.rstrip('/')}/{name}"
         write_sorted(df, paths[name], order)
+        if len(paths) == 1:
+            df = df.sparkSession.read.schema(df.schema).parquet(paths[name])
     return paths
 
 

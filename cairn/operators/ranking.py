@@ -1,8 +1,7 @@
 """Leaderboards that keep ties.
 
-The maximum (or the k-th value) comes from a scalar subquery: a distributed
-partial aggregate or top-k, never a window over the whole table, so no single
-task holds every group.
+The maximum comes from a scalar subquery and ranks from counts of distinct
+values, both partial aggregates, so no single task holds every group.
 """
 
 from __future__ import annotations
@@ -20,28 +19,23 @@ def top_with_ties(df: DataFrame, measure: str) -> DataFrame:
 
 
 def top_k_with_ties(df: DataFrame, measure: str, k: int, rank_as: str = "rank",
-                    partition_by: Sequence[str] = (), spread_by: str | None = None,
-                    buckets: int = 64) -> DataFrame:
+                    partition_by: Sequence[str] = (), buckets: int = 64) -> DataFrame:
     """Rows ranked within the top ``k`` by descending ``measure``, where rank is
     1 + the number of rows with a strictly greater value, so ties at the k-th
-    place all stay.
+    place all stay. Rows without a value are not ranked.
 
-    Per partition (a day, say) this is a window rank. With ``spread_by`` each
-    partition is first split into ``buckets`` hash buckets of that column and
-    ranked there: a row in the partition's top ``k`` is also in its bucket's
-    top ``k``, and so is every row above it, so ranking only those candidates
-    again gives the exact ranks while no task holds a whole partition.
-
-    Over the whole table the k-th value is found by a distributed top-k first
-    and only rows at or above it are ranked.
+    Only distinct values and their row counts are ranked, first inside
+    ``buckets`` hash buckets of the value: one of the ``k`` highest values is
+    also among the ``k`` highest of its bucket. The ranks are then joined back,
+    so neither tied rows nor all rows of a partition (a day, say) meet in one
+    task.
     """
-    if partition_by:
-        w = Window.partitionBy(*partition_by).orderBy(F.col(measure).desc())
-        if spread_by is not None:
-            bucket = F.pmod(F.hash(spread_by), F.lit(buckets))
-            local = Window.partitionBy(*partition_by, bucket).orderBy(F.col(measure).desc())
-            df = df.withColumn("_local", F.rank().over(local)).where(F.col("_local") <= k).drop("_local")
-        return df.withColumn(rank_as, F.rank().over(w).cast("int")).where(F.col(rank_as) <= k)
-    kth = df.orderBy(F.col(measure).desc()).limit(k).select(F.min(measure)).scalar()
-    top = df.where(F.col(measure) >= kth)
-    return top.withColumn(rank_as, F.rank().over(Window.orderBy(F.col(measure).desc())).cast("int"))
+    counts = (df.where(F.col(measure).isNotNull()).groupBy(*partition_by, measure)
+                .agg(F.count(F.lit(1)).alias("_rows")))
+    highest = F.col(measure).desc()
+    local = Window.partitionBy(*partition_by, F.pmod(F.hash(measure), F.lit(buckets))).orderBy(highest)
+    above = Window.partitionBy(*partition_by).orderBy(highest).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (counts.withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= k)
+                   .withColumn(rank_as, (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1).cast("int"))
+                   .where(F.col(rank_as) <= k).select(*partition_by, measure, rank_as))
+    return df.join(ranks, [*partition_by, measure]).select(*df.columns, rank_as)

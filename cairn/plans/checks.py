@@ -17,18 +17,18 @@ from cairn.operators.checks import (
     union_checks,
 )
 from cairn.plans import actors, web
+from cairn.session import fresh_dir
 
 QUALITY_CLASSES = ("star", "good", "average", "bad")
 
 
-def warehouse_key_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Key, NULL-key, domain and interval checks of the actor snapshots and
-    history, the user-device and host date lists and the host arrays."""
-    snapshots = actors._snapshots(spark, root, actors.THROUGH)
-    history = actors._history(spark, root, actors.THROUGH)
-    pairs = web.user_devices_cumulated_backfill(spark, root)
-    hosts = web.hosts_cumulated_backfill(spark, root)
-    reduced = web.host_activity_reduced_backfill(spark, root)
+CHECKED = ("actors", "actors_history", "user_devices", "hosts", "host_activity_reduced")
+
+
+def stored_key_checks(spark: SparkSession, store: str) -> DataFrame:
+    """Key, NULL-key, domain and interval checks of the tables stored as
+    ``<store>/<name>`` for each name in ``CHECKED``."""
+    snapshots, history, pairs, hosts, reduced = (spark.read.parquet(f"{store}/{name}") for name in CHECKED)
     return union_checks([
         duplicate_key_rows(snapshots, ["actor", "current_year"], "actors_duplicate_key"),
         null_key_rows(snapshots, ["actor", "current_year"], "actors_null_key"),
@@ -40,3 +40,15 @@ def warehouse_key_checks(spark: SparkSession, root: str) -> DataFrame:
         duplicate_key_rows(hosts, ["host", "current_date_"], "hosts_duplicate_key"),
         duplicate_key_rows(reduced, ["current_date_", "host"], "host_activity_reduced_duplicate_key"),
     ])
+
+
+def warehouse_key_checks(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Store the actor snapshots and history, the user-device and host date
+    lists and the host arrays, each computed once, and check what was stored."""
+    store = store or fresh_dir(spark, "key-checks")
+    tables = (actors._snapshots(spark, root, actors.THROUGH), actors._history(spark, root, actors.THROUGH),
+              web.user_devices_cumulated_backfill(spark, root), web.hosts_cumulated_backfill(spark, root),
+              web.host_activity_reduced_backfill(spark, root))
+    for name, table in zip(CHECKED, tables):
+        table.write.parquet(f"{store}/{name}")
+    return stored_key_checks(spark, store)

@@ -15,8 +15,8 @@ def run_periods(spark: SparkSession, store: str, column: str, periods: Sequence,
 
     Each step reads only the previous period's partition and replaces its own,
     so the lineage never grows and a stopped run resumes at the first period
-    missing from the store. A period without rows is stored too. Later periods depend on earlier ones, so a gap
-    restarts the run from that gap.
+    missing from the store. A period without rows is stored too. Later periods
+    depend on earlier ones, so a gap restarts the run from that gap.
     """
     stored = set(stored_partitions(spark, store, column))
     first = next((i for i, p in enumerate(periods) if str(p) not in stored), len(periods))

@@ -78,10 +78,12 @@ def ingest_match_files(spark: SparkSession, root: str, store: str,
     inputs["maps"].withColumnRenamed("name", "map_name").createOrReplaceTempView("maps")
 
 
-def match_files_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Bucket the match inputs and report each stored table's row count."""
+def match_files_ingest(spark: SparkSession, root: str, store: str | None = None,
+                       fmt: str = "parquet") -> DataFrame:
+    """Bucket the match inputs (Parquet, or CSV with ``fmt="csv"``) and report
+    each stored table's row count."""
     store = store or fresh_dir(spark, "match-tables")
-    ingest_match_files(spark, root, store)
+    ingest_match_files(spark, root, store, fmt=fmt)
     parts = [spark.table(t).agg(F.count(F.lit(1)).alias("rows"))
                   .select(F.lit(t).alias("table_name"), "rows", F.lit(BUCKETS).alias("buckets"))
              for t in BUCKETED.values()]
@@ -91,16 +93,19 @@ def match_files_ingest(spark: SparkSession, root: str, store: str | None = None)
     return out
 
 
-def match_star_join(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Matches x player rows x medal rows on match id with medal and map names,
-    read from the bucketed tables so the three-way join needs no shuffle."""
-    store = store or fresh_dir(spark, "match-tables")
-    ingest_match_files(spark, root, store)
+def bucketed_star_join(spark: SparkSession, root: str) -> DataFrame:
+    """The star join over the tables that :func:`ingest_match_files` stored,
+    without a shuffle. It runs one task per bucket, so it suits repeated joins
+    of tables sized to their buckets."""
     medals, maps = _t(spark, root, "medals"), _t(spark, root, "maps")
-    return star_join(*(spark.table(BUCKETED[n]) for n in BUCKETED), medals, maps)
+    return star_join(*(spark.table(table) for table in BUCKETED.values()), medals, maps)
+
 
+def match_star_join(spark: SparkSession, root: str) -> DataFrame:
+    """Matches x player rows x medal rows on match id with medal and map names.
 
-def _star_rows(spark: SparkSession, root: str) -> DataFrame:
+    Read straight from the inputs, so the number of tasks follows their size
+    and adaptive execution can split a crowded match."""
     return star_join(_t(spark, root, "matches"), _t(spark, root, "match_details"),
                      _t(spark, root, "medals_matches_players"), _t(spark, root, "medals"),
                      _t(spark, root, "maps"))
@@ -243,12 +248,12 @@ def approx_match_column_cardinality(spark: SparkSession, root: str) -> DataFrame
 
 def match_layout_sizes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Data files, rows and bytes of the star join stored under each sort order."""
-    return compare_layouts(_star_rows(spark, root), LAYOUTS, store or fresh_dir(spark, "match-layouts"))
+    return compare_layouts(match_star_join(spark, root), LAYOUTS, store or fresh_dir(spark, "match-layouts"))
 
 
 def match_table_file_sizes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Every data file of the two stored layouts with its size."""
-    rows = _star_rows(spark, root)
+    rows = match_star_join(spark, root)
     return layout_files(rows, store_layouts(rows, LAYOUTS, store or fresh_dir(spark, "match-layouts")))
 
 

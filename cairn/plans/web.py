@@ -79,9 +79,10 @@ def user_device_daily_activity(spark: SparkSession, root: str) -> DataFrame:
 
 # -- host date lists ---------------------------------------------------------
 
-def hosts_cumulated_backfill(spark: SparkSession, root: str, through: dt.date = JANUARY_END) -> DataFrame:
-    """Host activity date lists as of ``through``, in one job."""
-    return backfill_datelist(_events(spark, root), ["host"], "event_time", START, through, HOST_LIST)
+def hosts_cumulated_backfill(spark: SparkSession, root: str, through: dt.date = JANUARY_END,
+                             first: dt.date = START) -> DataFrame:
+    """Host activity date lists from ``first`` as of ``through``, in one job."""
+    return backfill_datelist(_events(spark, root), ["host"], "event_time", first, through, HOST_LIST)
 
 
 def load_host_days(spark: SparkSession, root: str, store: str,
@@ -103,10 +104,11 @@ def hosts_cumulated_load(spark: SparkSession, root: str, store: str | None = Non
         "host", HOST_LIST, "current_date_")
 
 
-def host_datelist_int(spark: SparkSession, root: str) -> DataFrame:
-    """Each host's January activity as a 32-bit mask, snapshot day on top."""
-    snapshot = hosts_cumulated_backfill(spark, root)
-    return datelist_to_bitmask(snapshot, ["host"], HOST_LIST, JANUARY_END)
+def host_datelist_int(spark: SparkSession, root: str, first: dt.date = START,
+                      through: dt.date = JANUARY_END) -> DataFrame:
+    """Each host's activity from ``first`` as a 32-bit mask, ``through`` on top."""
+    snapshot = hosts_cumulated_backfill(spark, root, through, first)
+    return datelist_to_bitmask(snapshot, ["host"], HOST_LIST, through)
 
 
 def host_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
@@ -182,25 +184,23 @@ def approx_host_daily_visitors(spark: SparkSession, root: str, lg_config_k: int
 
 
 def top_hosts_by_day(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """The ``k`` busiest hosts of each day by hits, ties kept. Hosts are
-    pre-ranked in hash buckets per day, so a day's hosts never meet in one
-    task; only the bucket winners are ranked per day."""
+    """The ``k`` busiest hosts of each day by hits, ties kept."""
     daily = host_daily_metrics(spark, root).select("activity_date", "host", "hits")
-    return top_k_with_ties(daily, "hits", k, partition_by=["activity_date"], spread_by="host")
+    return top_k_with_ties(daily, "hits", k, partition_by=["activity_date"])
 
 
 # -- user-device date lists --------------------------------------------------
 
-def _pair_snapshot(events: DataFrame, devices: DataFrame, through: dt.date) -> DataFrame:
-    lists = backfill_datelist(events, PAIR, "event_time", START, through, PAIR_LIST)
+def _pair_snapshot(events: DataFrame, devices: DataFrame, first: dt.date, through: dt.date) -> DataFrame:
+    lists = backfill_datelist(events, PAIR, "event_time", first, through, PAIR_LIST)
     return enrich_distinct(lists, devices, "device_id", ["browser_type"]).select(*PAIR_SNAPSHOT_COLUMNS)
 
 
 def user_devices_cumulated_backfill(spark: SparkSession, root: str,
-                                    through: dt.date = JANUARY_END) -> DataFrame:
-    """(user, device) date lists as of ``through`` with browser types, one
+                                    through: dt.date = JANUARY_END, first: dt.date = START) -> DataFrame:
+    """(user, device) date lists from ``first`` as of ``through`` with browser types, one
     row per distinct browser type of the device."""
-    return _pair_snapshot(_events(spark, root), _devices(spark, root), through)
+    return _pair_snapshot(_events(spark, root), _devices(spark, root), first, through)
 
 
 def load_user_device_days(spark: SparkSession, root: str, store: str,
@@ -236,19 +236,21 @@ def devices_conflicting_browsers(spark: SparkSession, root: str) -> DataFrame:
     return counts.where(F.col("browser_types") > 1)
 
 
-def _pairs(spark: SparkSession, root: str) -> DataFrame:
+def _pairs(spark: SparkSession, root: str, first: dt.date, through: dt.date) -> DataFrame:
     # Every browser row of a pair carries the same date list.
-    return user_devices_cumulated_backfill(spark, root).dropDuplicates(list(PAIR))
+    return user_devices_cumulated_backfill(spark, root, through, first).dropDuplicates(list(PAIR))
 
 
-def user_device_activity_calendar(spark: SparkSession, root: str) -> DataFrame:
-    """One row per pair and January day with an active flag and its age."""
-    return activity_calendar(_pairs(spark, root), PAIR, PAIR_LIST, START, JANUARY_END)
+def user_device_activity_calendar(spark: SparkSession, root: str, first: dt.date = START,
+                                  through: dt.date = JANUARY_END) -> DataFrame:
+    """One row per pair and day with an active flag and its age."""
+    return activity_calendar(_pairs(spark, root, first, through), PAIR, PAIR_LIST, first, through)
 
 
-def user_devices_datelist_int(spark: SparkSession, root: str) -> DataFrame:
-    """Each pair's January activity as a 32-bit mask, snapshot day on top."""
-    return datelist_to_bitmask(_pairs(spark, root), PAIR, PAIR_LIST, JANUARY_END)
+def user_devices_datelist_int(spark: SparkSession, root: str, first: dt.date = START,
+                              through: dt.date = JANUARY_END) -> DataFrame:
+    """Each pair's activity from ``first`` as a 32-bit mask, ``through`` on top."""
+    return datelist_to_bitmask(_pairs(spark, root, first, through), PAIR, PAIR_LIST, through)
 
 
 def user_devices_datelist_int_as_written(spark: SparkSession, root: str) -> DataFrame:
@@ -258,36 +260,43 @@ def user_devices_datelist_int_as_written(spark: SparkSession, root: str) -> Data
     return datelist_to_bitmask_as_written(snapshot, PAIR, PAIR_LIST, START, JANUARY_END)
 
 
-def user_device_active_counts(spark: SparkSession, root: str) -> DataFrame:
+def user_device_active_counts(spark: SparkSession, root: str, first: dt.date = START,
+                              through: dt.date = JANUARY_END) -> DataFrame:
     """Active on the snapshot day, and active days in the last 7 and 28."""
-    return recent_activity_counts(_pairs(spark, root), PAIR, PAIR_LIST, JANUARY_END,
+    return recent_activity_counts(_pairs(spark, root, first, through), PAIR, PAIR_LIST, through,
                                   [("days_active_l7", 7), ("days_active_l28", 28)])
 
 
 # -- engagement --------------------------------------------------------------
 
-def _user_days(spark: SparkSession, root: str) -> DataFrame:
-    return user_days(_events(spark, root), "user_id", "event_time", START, SPAN_END)
+def _user_days(spark: SparkSession, root: str, first: dt.date, through: dt.date,
+               distinct: bool = True) -> DataFrame:
+    return user_days(_events(spark, root), "user_id", "event_time", first, through, distinct=distinct)
 
 
-def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+def daily_active_users(spark: SparkSession, root: str, first: dt.date = START,
+                       through: dt.date = SPAN_END) -> DataFrame:
     """Exact daily, 7-day and 28-day active users for every day of the span."""
-    return active_user_windows(_user_days(spark, root), "user_id", START, SPAN_END)
+    return active_user_windows(_user_days(spark, root, first, through), "user_id", first, through)
 
 
-def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+def approx_daily_active_users(spark: SparkSession, root: str, first: dt.date = START,
+                              through: dt.date = SPAN_END) -> DataFrame:
     """Daily, 7-day and 28-day active users from unioned daily HLL sketches."""
-    return approx_active_user_windows(_user_days(spark, root), "user_id", START, SPAN_END)
+    return approx_active_user_windows(_user_days(spark, root, first, through, distinct=False), "user_id",
+                                      first, through)
 
 
-def user_growth_accounting(spark: SparkSession, root: str) -> DataFrame:
+def user_growth_accounting(spark: SparkSession, root: str, first: dt.date = START,
+                           through: dt.date = SPAN_END) -> DataFrame:
     """Every user's lifecycle state on each day from its first to the span end."""
-    return growth_accounting(_user_days(spark, root), "user_id", SPAN_END)
+    return growth_accounting(_user_days(spark, root, first, through), "user_id", through)
 
 
-def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+def user_retention_cohorts(spark: SparkSession, root: str, first: dt.date = START,
+                           through: dt.date = SPAN_END) -> DataFrame:
     """Weekly cohorts by first active week and their later weekly activity."""
-    return retention_cohorts(_user_days(spark, root), "user_id", START, SPAN_END)
+    return retention_cohorts(_user_days(spark, root, first, through), "user_id", first, through)
 
 
 # DuckDB SQL stating what each job above returns, over views named like the tables.

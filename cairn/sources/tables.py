@@ -113,17 +113,19 @@ def read_partition(spark: SparkSession, path: str, column: str, value,
 
 
 def write_bucketed(df: DataFrame, table: str, keys: Sequence[str], buckets: int,
-                   path: str, sort_by: Sequence[str] | None = None) -> None:
-    """Replace catalog table ``table`` with ``df`` hashed into ``buckets`` files
-    per task on ``keys`` and sorted on ``sort_by`` (default ``keys``).
+                   path: str, sort_by: Sequence[str] | None = None, parts: int = 4) -> None:
+    """Replace catalog table ``table`` with ``df`` hashed into ``buckets``
+    buckets on ``keys``, each file sorted on ``sort_by`` (default ``keys``).
 
-    Repartitioning on the keys first gives one file per bucket rather than one
-    per bucket and input partition. Joins and aggregations on the keys then
-    read co-located buckets and need no exchange.
+    A bucket is written as up to ``parts`` files by as many tasks, also where
+    one key fills it, rather than as one file per input partition. Joins and
+    aggregations on the keys then read co-located buckets and need no exchange.
     """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    (df.repartition(buckets, *keys)
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
+    (df.repartition(buckets * parts, bucket, part)
        .write.format("parquet")
        .mode("overwrite")
        .option("path", path)

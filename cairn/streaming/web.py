@@ -54,8 +54,11 @@ def ingest_web_events(stream: DataFrame, sink: str, checkpoint: str, lateness: s
     The file sink commits each batch in its own log: readers see only whole
     batches and a replayed batch is not appended again.
     """
-    clocked = with_event_clock(stream, lateness)
-    distinct = (clocked.dropDuplicates([*WEB_COLUMNS, EVENT_TS])
+    # State keys hold a digest of the texts, which may be long; null fields are
+    # left out of the JSON, so they differ from every value.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*[c for c in WEB_COLUMNS if c != "event_time"])), 256))
+    clocked = with_event_clock(stream, lateness).withColumn("_digest", digest)
+    distinct = (clocked.dropDuplicates(["_digest", "event_time", EVENT_TS])
                        .select(*WEB_COLUMNS, F.to_date("event_time").alias("event_date")))
     return _start(distinct, checkpoint,
                   lambda w: w.format("parquet").option("path", sink).partitionBy("event_date")
@@ -158,17 +161,17 @@ def _late_rows_sink(report: str, progress: str, lateness_days: int):
         if batch_id > 0:
             earlier = spark.read.parquet(progress).where(F.col("batch_id") < batch_id)
             newest = earlier.agg(F.max("max_event_time")).first()[0]
-        if newest is not None:
-            # Built from text so the wall-clock value does not shift with
-            # the session or process time zone.
-            watermark = F.lit((newest - dt.timedelta(days=lateness_days)).isoformat(sep=" ")) \
-                .cast("timestamp_ntz")
-            late = (batch.withColumn("event_date", F.to_date("event_time"))
-                         .where(F.date_add("event_date", 1).cast("timestamp_ntz") <= watermark)
-                         .withColumn("watermark", watermark))
-            (late.withColumn("batch_id", F.lit(batch_id))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(report))
+        # Built from text so the wall-clock value does not shift with the
+        # session or process time zone. Without a watermark nothing is late,
+        # which still creates the report.
+        reached = None if newest is None else (newest - dt.timedelta(days=lateness_days)).isoformat(sep=" ")
+        watermark = F.lit(reached).cast("timestamp_ntz")
+        late = (batch.withColumn("event_date", F.to_date("event_time"))
+                     .where(F.date_add("event_date", 1).cast("timestamp_ntz") <= watermark)
+                     .withColumn("watermark", watermark))
+        (late.withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(report))
         (batch.agg(F.max("event_time").alias("max_event_time"))
               .withColumn("batch_id", F.lit(batch_id))
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

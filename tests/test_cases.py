@@ -20,7 +20,7 @@ from cairn.operators.history import scd2_backfill, scd2_increment, scd2_incremen
 from cairn.operators.joins import enrich_distinct
 from cairn.operators.metrics import backfill_metric_arrays, cumulate_metric_arrays, daily_metrics
 from cairn.operators.ranking import top_k_with_ties, top_with_ties
-from cairn.plans import actors, matches
+from cairn.plans import actors, matches, web
 from cairn.sources import SCHEMAS
 
 D = dt.date
@@ -212,8 +212,8 @@ def test_bucketed_per_group_top_k_is_exact(spark):
     rng = random.Random(7)
     data = [(d, f"h{i}", rng.choice([1, 2, 3, 5, 5, 8, 8, 8])) for d in range(3) for i in range(200)]
     df = spark.createDataFrame(data, "d int, h string, n int")
-    plain = top_k_with_ties(df, "n", 3, partition_by=["d"])
-    spread = top_k_with_ties(df, "n", 3, partition_by=["d"], spread_by="h", buckets=7)
+    plain = top_k_with_ties(df, "n", 3, partition_by=["d"], buckets=1)
+    spread = top_k_with_ties(df, "n", 3, partition_by=["d"], buckets=7)
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, spread.collect()))
     # Brute force: rank = 1 + hosts of the day with strictly more.
     expected = sorted((d, h, n, 1 + sum(1 for d2, _, n2 in data if d2 == d and n2 > n))
@@ -270,14 +270,44 @@ def test_medal_counts_versus_rows(spark, scratch):
     assert rows(matches.top_map_for_medal_as_written(spark, folder)) == [("R", "Ridge", 2)]
 
 
-def test_bucketed_star_join_needs_no_exchange(spark, data_dir, scratch):
+def test_bucketed_star_join_needs_no_exchange_on_the_match(spark, data_dir, scratch, no_broadcasts):
     root = f"{data_dir}/sf0.001"
-    joined = matches.match_star_join(spark, root, scratch("buckets"))
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
-    three_way = plan.split("BroadcastExchange")[0]
-    assert "Exchange hashpartitioning" not in plan, plan
-    assert three_way
+    matches.ingest_match_files(spark, root, scratch("buckets"))
+    stored, direct = matches.bucketed_star_join(spark, root), matches.match_star_join(spark, root)
+    exchanges = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(match_id")
+                 for df in (stored, direct)]
+    assert exchanges == [0, 3]
+    assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
+
+
+def test_match_tables_are_bucketed_and_spread(spark, scratch):
+    hot = [_detail("m1", f"p{i}", i) for i in range(100)]
+    folder = _match_tables(spark, scratch("hot-match"), details=hot, medal_rows=[("m1", "p1", 1, 1)],
+                           match_rows=[_match("m1", "P")])
+    matches.ingest_match_files(spark, folder, scratch("buckets"))
+    for table in matches.BUCKETED.values():
+        said = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+        assert (said["Num Buckets"], said["Bucket Columns"], said["Sort Columns"]) == ("16", "[`match_id`]", "[`match_id`]")
+    details = spark.table(matches.BUCKETED["match_details"])
+    assert details.count() == 100 and len(details.inputFiles()) > 1
+
+
+def test_match_files_ingest_reads_csv(spark, data_dir, scratch):
+    root, folder = f"{data_dir}/sf0.001", scratch("csv")
+    for name in matches.MATCH_INPUTS:
+        spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}.parquet").write.option("header", "true").csv(f"{folder}/{name}.csv")
+    assert rows(matches.match_files_ingest(spark, folder, fmt="csv")) == rows(matches.match_files_ingest(spark, root))
+
+
+def test_february_mask(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    first, last = D(2023, 2, 1), D(2023, 2, 28)
+    days = spark.read.parquet(f"{root}/web_events.parquet").where("host is not null") \
+        .select("host", F.to_date("event_time").alias("day")).distinct().where(F.col("day").between(first, last)).collect()
+    expected = {}
+    for host, day in days:
+        expected[host] = expected.get(host, 0) | 1 << (31 - (last - day).days)
+    assert expected and {r.host: r.datelist_int for r in web.host_datelist_int(spark, root, first, last).collect()} == expected
 
 
 def test_key_checks(spark):
@@ -307,6 +337,19 @@ def test_warehouse_key_checks_find_only_the_browser_fan_out(spark, data_dir):
     assert set(got.values()) == {0}
 
 
+def test_stored_key_checks_find_planted_rows(spark, data_dir, scratch):
+    from cairn.plans.checks import stored_key_checks, warehouse_key_checks
+    store = scratch("checked")
+    before = dict(rows(warehouse_key_checks(spark, f"{data_dir}/sf0.001", store)))
+    one = spark.read.parquet(f"{store}/actors").where("actor is not null").limit(1).persist()
+    one.unionByName(one.withColumn("actor", F.lit(None).cast("string"))).write.mode("append").parquet(f"{store}/actors")
+    spell = spark.read.parquet(f"{store}/actors_history").orderBy("actor", "start_date").limit(1).persist()
+    spell.write.mode("append").parquet(f"{store}/actors_history")
+    after = dict(rows(stored_key_checks(spark, store)))
+    assert {name: after[name] - before[name] for name in after if after[name] != before[name]} == {
+        "actors_duplicate_key": 2, "actors_null_key": 1, "history_duplicate_key": 2, "history_overlapping_rows": 1}
+
+
 def test_career_counts_later_years(spark, tmp_path):
     credits = [("Ann", "a1", 2020, "x", 1, 8.5, "f1"), ("Ann", "a1", 2022, "y", 1, 2.0, "f2"), ("Bo", "b1", 2023, "z", 1, 5.0, "f3")]
     spark.createDataFrame(credits, "actor string, actorid string, year int, film string, votes int, rating double, filmid string") \

@@ -61,16 +61,37 @@ def test_partition_read_lists_one_partition(spark, scratch):
     assert all("current_year=2021" in f for f in one.inputFiles())
 
 
+def largest_join(df):
+    """The most rows that any join of the query returned."""
+    df.collect()
+    found, todo = [0], [df._jdf.queryExecution().executedPlan()]
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            todo.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            todo.append(node.plan())
+        if "Join" in node.nodeName():
+            found.append(node.metrics().apply("numOutputRows").value())
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return max(found)
+
+
 def test_as_written_leaderboards_form_no_pairs(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
+    star = matches.match_star_join(spark, root)
+    pairs = star.count()
+    assert largest_join(star.groupBy("mapid").count()) >= pairs
     for job in (matches.top_player_avg_kills_as_written, matches.top_map_as_written,
                 matches.top_playlist_as_written, matches.match_column_cardinality):
-        plan = plan_of(job(spark, root))
-        # Only per-match counts meet the player rows: the medal rows are
-        # aggregated before any join with them.
-        assert "count_medals" not in plan
+        assert largest_join(job(spark, root)) < pairs
+
+
+def test_sketches_shuffle_no_users(spark, data_dir):
+    plan = plan_of(web.approx_daily_active_users(spark, os.path.join(data_dir, "sf0.001")))
+    assert "Exchange hashpartitioning(user_id" not in plan and "hll_sketch_agg" in plan
 
 
 def test_lookups_are_broadcast(spark, data_dir):
-    plan = plan_of(matches._star_rows(spark, os.path.join(data_dir, "sf0.001")))
+    plan = plan_of(matches.match_star_join(spark, os.path.join(data_dir, "sf0.001")))
     assert plan.count("BroadcastHashJoin") >= 2
