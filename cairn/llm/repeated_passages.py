@@ -165,13 +165,14 @@ def _gathered(data: np.ndarray, low: np.ndarray, sizes: np.ndarray) -> np.ndarra
 
 
 def _repeats(data: np.ndarray, low: np.ndarray, sizes: np.ndarray, anchor: np.ndarray,
-             ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Split ranges into the first of each content, by smallest id, and those
-    that repeat it in a document of a larger id."""
+             ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Split ranges into the first of each content, by smallest id, those that
+    repeat it in a document of a larger id, and those that repeat it in its own
+    document, with the first of each of these."""
     hashes = range_hashes(prefix_hashes(data), low, low + sizes) ^ anchor ^ mixed(sizes.astype(np.uint64))
     order, first = _firsts(hashes, ids)
     if not len(order):
-        return order, order
+        return order, order, order, order
     leader = np.repeat(order[first], np.diff(np.r_[first, len(order)]))
     equal = sizes[leader] == sizes[order]
     both = np.flatnonzero(equal & (leader != order))
@@ -180,7 +181,9 @@ def _repeats(data: np.ndarray, low: np.ndarray, sizes: np.ndarray, anchor: np.nd
         size = sizes[order[pair]]
         differs = _gathered(data, low[order[pair]], size) != _gathered(data, low[leader[pair]], size)
         equal[pair] &= ~np.logical_or.reduceat(differs, np.cumsum(size) - size)
-    return order[(leader == order) | ~equal], order[equal & (ids[leader] < ids[order])]
+    within = equal & (leader != order) & (ids[leader] == ids[order])
+    return (order[(leader == order) | ~equal], order[equal & (ids[leader] < ids[order])],
+            order[within], leader[within])
 
 
 def _send(texts: pa.Table, shared: pa.Table, blocks: int) -> pa.Table:
@@ -188,7 +191,8 @@ def _send(texts: pa.Table, shared: pa.Table, blocks: int) -> pa.Table:
 
     Ranges that repeat one of a smaller document in this part are settled here.
     Their spans pass through a group of their own, so a passage in very many
-    documents reaches its block once from each part.
+    documents reaches its block once from each part. So do ranges that repeat
+    one of their own document, with the place of that one, whose fate they share.
     """
     if not shared.num_rows:
         return _rows([])
@@ -204,9 +208,11 @@ def _send(texts: pa.Table, shared: pa.Table, blocks: int) -> pa.Table:
     anchors, block = {k: v[found] for k, v in anchors.items()}, block[found].astype(np.int32)
 
     ids, low, sizes = texts.ids[anchors["row"]], anchors["low"], anchors["high"] - anchors["low"]
-    first, repeated = _repeats(texts.data, low, sizes, anchors["hash"], ids)
+    first, repeated, copies, originals = _repeats(texts.data, low, sizes, anchors["hash"], ids)
     start, lead = low - texts.starts[anchors["row"]], anchors["at"] - low
-    rows = [(-1 - part, part, _packed([ids[repeated], start[repeated], (start + sizes)[repeated]]))]
+    settled = np.r_[repeated, copies]
+    rows = [(-1 - part, part, _packed([ids[settled], start[settled], (start + sizes)[settled],
+                                       np.r_[np.full(len(repeated), -1), start[originals]]]))]
     first = np.sort(first)
     for at in _by_value(block[first]):
         at = first[at]
@@ -223,7 +229,8 @@ def _removed(sent: pa.Table) -> pa.Table:
     (ids, start, sizes, lead), data, counts = _unpacked(payloads, 4)
     part, low = np.repeat(parts, counts), np.cumsum(sizes) - sizes
     hashes = range_hashes(prefix_hashes(data), low + lead, low + lead + ANCHOR)
-    first, repeated = _repeats(data, low, sizes, hashes, ids)
+    first, repeated, copies, _ = _repeats(data, low, sizes, hashes, ids)
+    first = np.r_[first, copies]
 
     # Equal windows hold the anchor at the same place, so each place sorts alone.
     order, group = _firsts(hashes[first])
@@ -254,13 +261,35 @@ def _removed(sent: pa.Table) -> pa.Table:
     owner = np.r_[repeated, rows[new]].astype(np.int64)
     begin = np.r_[start[repeated], start[rows[new]] + at[new]]
     end = np.r_[(start + sizes)[repeated], start[rows[new]] + at[last] + LENGTH]
-    return _rows([(int(part[owner[i[0]]]), -1, _packed([ids[owner[i]], begin[i], end[i]]))
+    return _rows([(int(part[owner[i[0]]]), -1, _packed([ids[owner[i]], begin[i], end[i], np.full(len(i), -1)]))
                   for i in _by_value(part[owner])])
 
 
+def _gone(size: int, start: np.ndarray, end: np.ndarray, original: np.ndarray) -> np.ndarray:
+    """Which bytes of a text the removed spans cover.
+
+    Where ``original`` is not negative, the span is no removed one but repeats
+    the bytes from there on, and loses the windows that are removed there.
+    """
+    removed, copies = original < 0, np.flatnonzero(original >= 0)
+    change = np.zeros(size + 1, np.int64)
+    np.add.at(change, np.minimum(start[removed], size), 1)
+    np.add.at(change, np.minimum(end[removed] - LENGTH + 1, size), -1)
+    windows = np.cumsum(change) > 0
+    if len(copies):
+        total = np.r_[0, np.cumsum(windows)]
+        last = original[copies] + (end - start)[copies] - LENGTH + 1
+        copies = copies[total[np.minimum(last, size)] > total[np.minimum(original[copies], size)]]
+        for k in range(SPAN if len(copies) else 0):
+            copies = copies[(end - start)[copies] >= LENGTH + k]
+            windows[np.minimum(start[copies] + k, size)] |= windows[np.minimum(original[copies] + k, size)]
+    total = np.cumsum(windows[:size])
+    return total > np.r_[np.zeros(LENGTH, np.int64), total][:size]
+
+
 def _cut(texts: pa.Table, removed: pa.Table) -> pa.Table:
     """Apply the removed spans to a part's texts."""
-    (ids, start, end), _, _ = _unpacked(removed.column("payload").to_pylist(), 3)
+    (ids, start, end, original), _, _ = _unpacked(removed.column("payload").to_pylist(), 4)
     own = {int(ids[at[0]]): at for at in _by_value(ids)}
     out = []
     for key, text in zip(texts.column("id").to_pylist(), texts.column("text").to_pylist()):
@@ -268,10 +297,8 @@ def _cut(texts: pa.Table, removed: pa.Table) -> pa.Table:
         if key not in own:
             out.append((key, len(data), [], data.tobytes()))
             continue
-        change = np.zeros(len(data) + 1, np.int64)
-        np.add.at(change, np.minimum(start[own[key]], len(data)), 1)
-        np.add.at(change, np.minimum(end[own[key]], len(data)), -1)
-        gone = np.cumsum(change[:-1]) > 0
+        at = own[key]
+        gone = _gone(len(data), start[at], end[at], original[at])
         edges = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8))).reshape(-1, 2)
         out.append((key, len(data), edges.tolist(), data[~gone].tobytes()))
     ids, sizes, edges, kept = zip(*out) if out else ((), (), (), ())

@@ -40,6 +40,19 @@ def test_matches_all_windows(spark, monkeypatch):
     assert remove_repeated_passages(frame.limit(0)).count() == 0
 
 
+def test_cuts_every_copy_within_a_document(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    salad = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    passages = [salad(n) for n in (60, 130, 400)]
+    docs = [(k, salad(90) + passages[k % 3] + salad(70)) for k in range(6)]
+    docs += [(k, salad(80).join([passages[k % 3]] * 4) + "-" * 200) for k in range(6, 30)]
+    docs += [(30, "-" * 5000), (31, "ab" * 3000), (32, passages[1] + "ab" * 90 + passages[1])]
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 1500)
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {(r.doc_id, r.n_bytes, len(r.spans), bytes(r.kept)) for r in remove_repeated_passages(frame).collect()}
+    assert got == set(brute(docs))
+
+
 def test_suffix_order():
     rng = np.random.default_rng(6)
     data = rng.integers(97, 99, 400).astype(np.uint8)
