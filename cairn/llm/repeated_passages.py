@@ -4,7 +4,9 @@ Every window of ``LENGTH`` bytes holds an anchor, the piece of ``ANCHOR`` bytes
 with the smallest hash, and equal windows hold equal anchors. So documents
 first exchange only anchor hashes. Where an anchor occurs in several documents,
 the bytes around it move to the anchor's block, and a suffix sort there finds
-the equal windows and the smallest document of each.
+the equal windows and the smallest document of each. Around a very frequent
+anchor the windows move one by one, each to the block of its own hash, so no
+block has to take in all places of a common line.
 """
 
 from __future__ import annotations
@@ -23,6 +25,11 @@ ANCHOR = 24
 SPAN = LENGTH - ANCHOR + 1
 BLOCK_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
+# An anchor is offered once by each part and once more for every OFFER_EACH
+# places. Up to FREQUENT offers its places are sorted in one block, where each
+# takes about 3 KB of memory.
+OFFER_EACH = 16
+FREQUENT = 4096
 
 
 def _packed(columns: list[np.ndarray], text: bytes = b"") -> bytes:
@@ -126,7 +133,7 @@ def _firsts(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _offer(texts: pa.Table, blocks: int) -> pa.Table:
     """Distinct anchors of a part, sent to their blocks; odd numbers stand for
-    those that several of its documents have."""
+    those that several of its documents have. Frequent ones are repeated."""
     part = texts.column("part")[0].as_py()
     texts = _Texts(texts)
     anchors = texts.anchors()
@@ -135,7 +142,8 @@ def _offer(texts: pa.Table, blocks: int) -> pa.Table:
     last = np.r_[first[1:], len(order)][: len(first)] - 1
     hashes = anchors["hash"][order[first]]
     numbers = _short(hashes) | (ids[order[first]] != ids[order[last]]).astype(np.uint64)
-    block = (hashes % np.uint64(blocks)).astype(np.int32)
+    offers = 1 + np.diff(np.r_[first, len(order)]) // OFFER_EACH
+    numbers, block = np.repeat(numbers, offers), np.repeat((hashes % np.uint64(blocks)).astype(np.int32), offers)
     return _rows([(int(block[at[0]]), part, _five_bytes(numbers[at])) for at in _by_value(block)])
 
 
@@ -145,14 +153,17 @@ def _rows(rows: list[tuple[int, int, bytes]]) -> pa.Table:
                      "payload": pa.array(payload, pa.binary())})
 
 
-def _shared(offers: pa.Table) -> pa.Table:
-    """Tell each part which of its anchors occur in several documents."""
+def _shared(offers: pa.Table, frequent: int) -> pa.Table:
+    """Tell each part which of its anchors occur in several documents; odd
+    numbers stand for those with more than ``frequent`` offers."""
     payloads, block = offers.column("payload").to_pylist(), offers.column("to")[0].as_py()
     numbers = _from_five_bytes(payloads)
     part = np.repeat(offers.column("part").to_numpy(), [len(p) // 5 for p in payloads])
     order, first = _firsts(numbers >> np.uint64(1))
     sizes = np.diff(np.r_[first, len(order)])
     several = np.maximum.reduceat(numbers[order] & np.uint64(1), first) > 0
+    numbers = numbers & ~np.uint64(1)
+    numbers[order] |= np.repeat(sizes > frequent, sizes).astype(np.uint64)
     wanted = order[np.repeat((sizes > 1) | several, sizes)]
     return _rows([(int(part[wanted[at[0]]]), block, _five_bytes(numbers[wanted[at]]))
                   for at in _by_value(part[wanted])])
@@ -186,6 +197,13 @@ def _repeats(data: np.ndarray, low: np.ndarray, sizes: np.ndarray, anchor: np.nd
             order[within], leader[within])
 
 
+def _windows(low: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The range and the place of every window in ranges."""
+    windows = sizes - LENGTH + 1
+    row = np.repeat(np.arange(len(low)), windows)
+    return row, low[row] + np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+
+
 def _send(texts: pa.Table, shared: pa.Table, blocks: int) -> pa.Table:
     """Send the bytes around shared anchors to the anchors' blocks.
 
@@ -201,21 +219,38 @@ def _send(texts: pa.Table, shared: pa.Table, blocks: int) -> pa.Table:
     anchors = texts.anchors()
     payloads = shared.column("payload").to_pylist()
     sender = np.repeat(shared.column("part").to_numpy().astype(np.uint64), [len(p) // 5 for p in payloads])
-    wanted = np.sort((sender << np.uint64(40)) | _from_five_bytes(payloads) & ~np.uint64(1))
+    wanted = np.sort((sender << np.uint64(40)) | _from_five_bytes(payloads))
     block = anchors["hash"] % np.uint64(blocks)
     own = (block << np.uint64(40)) | _short(anchors["hash"])
-    found = wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own
-    anchors, block = {k: v[found] for k, v in anchors.items()}, block[found].astype(np.int32)
-
-    ids, low, sizes = texts.ids[anchors["row"]], anchors["low"], anchors["high"] - anchors["low"]
-    first, repeated, copies, originals = _repeats(texts.data, low, sizes, anchors["hash"], ids)
-    start, lead = low - texts.starts[anchors["row"]], anchors["at"] - low
-    settled = np.r_[repeated, copies]
-    rows = [(-1 - part, part, _packed([ids[settled], start[settled], (start + sizes)[settled],
-                                       np.r_[np.full(len(repeated), -1), start[originals]]]))]
-    first = np.sort(first)
-    for at in _by_value(block[first]):
-        at = first[at]
+    answer = wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)]
+    found = answer & ~np.uint64(1) == own
+    anchors, frequent = {k: v[found] for k, v in anchors.items()}, (answer[found] & np.uint64(1)).astype(bool)
+
+    row, low, sizes, hashes = anchors["row"], anchors["low"], anchors["high"] - anchors["low"], anchors["hash"]
+    settled = []
+
+    def distinct(row: np.ndarray, low: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        first, repeated, copies, originals = _repeats(texts.data, low, sizes, hashes, texts.ids[row])
+        at, start = np.r_[repeated, copies], low - texts.starts[row]
+        settled.append([texts.ids[row[at]], start[at], start[at] + sizes[at],
+                        np.r_[np.full(len(repeated), -1), start[originals]]])
+        return np.sort(first)
+
+    first = distinct(row, low, sizes, hashes)
+    split, first = first[frequent[first]], first[~frequent[first]]
+    lead = (anchors["at"] - low)[first]
+    if len(split):
+        of, places = _windows(low[split], sizes[split])
+        whole = row[split[of]], places, np.full(len(of), LENGTH), mixed(
+            range_hashes(prefix_hashes(texts.data), places, places + LENGTH))
+        at = distinct(*whole)
+        row, low, sizes, hashes = (np.r_[x[first], y[at]] for x, y in zip((row, low, sizes, hashes), whole))
+        lead = np.r_[lead, np.full(len(at), -1)]
+    else:
+        row, low, sizes, hashes = row[first], low[first], sizes[first], hashes[first]
+    rows = [(-1 - part, part, _packed([np.concatenate(x) for x in zip(*settled)]))]
+    ids, start, block = texts.ids[row], low - texts.starts[row], (hashes % np.uint64(blocks)).astype(np.int32)
+    for at in _by_value(block):
         rows.append((int(block[at[0]]), part, _packed(
             [ids[at], start[at], sizes[at], lead[at]], _gathered(texts.data, low[at], sizes[at]).tobytes())))
     return _rows(rows)
@@ -228,7 +263,9 @@ def _removed(sent: pa.Table) -> pa.Table:
         return _rows([(int(p), -1, payload) for p, payload in zip(parts, payloads)])
     (ids, start, sizes, lead), data, counts = _unpacked(payloads, 4)
     part, low = np.repeat(parts, counts), np.cumsum(sizes) - sizes
-    hashes = range_hashes(prefix_hashes(data), low + lead, low + lead + ANCHOR)
+    # Windows that were sent one by one have no lead and are their own anchors.
+    width, lead = np.where(lead < 0, LENGTH, ANCHOR), np.maximum(lead, 0)
+    hashes = mixed(range_hashes(prefix_hashes(data), low + lead, low + lead + width))
     first, repeated, copies, _ = _repeats(data, low, sizes, hashes, ids)
     first = np.r_[first, copies]
 
@@ -276,13 +313,14 @@ def _gone(size: int, start: np.ndarray, end: np.ndarray, original: np.ndarray) -
     np.add.at(change, np.minimum(start[removed], size), 1)
     np.add.at(change, np.minimum(end[removed] - LENGTH + 1, size), -1)
     windows = np.cumsum(change) > 0
-    if len(copies):
+    # Twice, as a repeated range may hold windows that are copies themselves.
+    for _ in range(2 if len(copies) else 0):
         total = np.r_[0, np.cumsum(windows)]
         last = original[copies] + (end - start)[copies] - LENGTH + 1
-        copies = copies[total[np.minimum(last, size)] > total[np.minimum(original[copies], size)]]
-        for k in range(SPAN if len(copies) else 0):
-            copies = copies[(end - start)[copies] >= LENGTH + k]
-            windows[np.minimum(start[copies] + k, size)] |= windows[np.minimum(original[copies] + k, size)]
+        at = copies[total[np.minimum(last, size)] > total[np.minimum(original[copies], size)]]
+        for k in range(SPAN if len(at) else 0):
+            at = at[(end - start)[at] >= LENGTH + k]
+            windows[np.minimum(start[at] + k, size)] |= windows[np.minimum(original[at] + k, size)]
     total = np.cumsum(windows[:size])
     return total > np.r_[np.zeros(LENGTH, np.int64), total][:size]
 
@@ -326,7 +364,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id",
     rows = "to int, part int, payload binary"
     parts = dealt.groupBy("part")
     offers = parts.applyInArrow(lambda table: _offer(table, blocks), rows)
-    shared = offers.groupBy("to").applyInArrow(_shared, rows)
+    shared = offers.groupBy("to").applyInArrow(lambda table: _shared(table, FREQUENT), rows)
     sent = parts.cogroup(shared.groupBy("to")).applyInArrow(
         lambda left, right: _send(left, right, blocks), rows)
     removed = sent.groupBy("to").applyInArrow(_removed, rows)

@@ -1,6 +1,8 @@
 """Repeated passages against a dictionary of all windows."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from cairn.llm import repeated_passages
 from cairn.llm.repeated_passages import remove_repeated_passages
@@ -49,8 +51,25 @@ def test_cuts_every_copy_within_a_document(spark, monkeypatch):
     docs += [(30, "-" * 5000), (31, "ab" * 3000), (32, passages[1] + "ab" * 90 + passages[1])]
     monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 1500)
     frame = spark.createDataFrame(docs, "doc_id long, text string")
-    got = {(r.doc_id, r.n_bytes, len(r.spans), bytes(r.kept)) for r in remove_repeated_passages(frame).collect()}
-    assert got == set(brute(docs))
+    for frequent in (repeated_passages.FREQUENT, 4, 0):
+        monkeypatch.setattr(repeated_passages, "FREQUENT", frequent)
+        got = {(r.doc_id, r.n_bytes, len(r.spans), bytes(r.kept)) for r in remove_repeated_passages(frame).collect()}
+        assert got == set(brute(docs))
+
+
+def test_no_block_takes_in_all_places_of_a_common_line():
+    rng = np.random.default_rng(9)
+    salad = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    line, blocks = salad(60), 32
+    parts = [pa.table({"part": pa.array([p] * 500, pa.int32()), "id": range(500 * p, 500 * p + 500),
+                       "text": [salad(60) + line + salad(60) for _ in range(500)]}) for p in range(4)]
+    by_receiver = lambda rows: [rows.filter(pc.equal(rows["to"], to)) for to in pc.unique(rows["to"])]
+    offers = pa.concat_tables(repeated_passages._offer(p, blocks) for p in parts)
+    shared = pa.concat_tables(repeated_passages._shared(o, 10) for o in by_receiver(offers))
+    sent = pa.concat_tables(repeated_passages._send(parts[s["to"][0].as_py()], s, blocks) for s in by_receiver(shared))
+    places = [sum(int.from_bytes(p[:8], "little") for p in s["payload"].to_pylist())
+              for s in by_receiver(sent.filter(pc.greater_equal(sent["to"], 0)))]
+    assert len(places) == blocks and max(places) < 2 * sum(places) / blocks
 
 
 def test_suffix_order():
