@@ -76,8 +76,8 @@ def pattern_spans(text: str) -> list[Span]:
 def _shape(word: str) -> tuple[str, ...]:
     """What a word looks like: its shape, its length in digits, and the word
     itself if it has no digits and is short."""
-    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "0", word[:40]))
-    digits = sum(c.isdigit() for c in word[:40])
+    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "0", word))
+    digits = sum(c.isdigit() for c in word)
     return (shape, re.sub(r"0+", "0", shape), f"digits {digits}", word.lower() if not digits and len(word) < 9 else "word")
 
 

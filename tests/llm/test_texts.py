@@ -7,7 +7,7 @@ from hashlib import sha256
 
 import pytest
 
-from cairn.llm.personal_data import KINDS, document_personal_data, find_personal_data, pattern_spans, train_tagger
+from cairn.llm.personal_data import KINDS, all_spans, document_personal_data, find_personal_data, pattern_spans, train_tagger
 from cairn.llm.token_counts import section_token_counts
 from cairn.llm.tool_calls import argument_errors, link_tool_calls
 
@@ -54,6 +54,12 @@ def test_tagger_adds_other_spellings(spark):
     assert find_personal_data(docs.limit(0), train_tagger()).count() == 0
 
 
+def test_tagger_reads_long_words_whole():
+    text = "write to " + "a" * 45 + "@localhost today"  # an invented address
+    (base, spans), = all_spans([text], train_tagger())
+    assert base == [] and spans == [(9, "email", 64)]
+
+
 def test_table_summary_matches_plain_searches(spark, data_dir):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_dir}/odd/documents.parquet").collect()}
     rows = document_personal_data(spark, f"{data_dir}/odd").collect()
