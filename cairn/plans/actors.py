@@ -29,7 +29,7 @@ from cairn.operators.history import (
 )
 from cairn.plans.incremental import run_periods
 from cairn.session import fresh_dir
-from cairn.sources import read_partition, read_table, write_partition
+from cairn.sources import read_partition, read_table, replace_partition, write_partition
 
 KEYS = ("actor",)
 FIELDS = ("year", "film", "votes", "rating", "filmid")
@@ -99,7 +99,7 @@ def _history(spark: SparkSession, root: str, as_of: int) -> DataFrame:
 def actors_history_scd_backfill(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The type-2 history as of 2020, stored as that as-of partition."""
     store = store or fresh_dir(spark, "actors-history")
-    write_partition(_history(spark, root, HISTORY_AS_OF), store, "current_year")
+    replace_partition(_history(spark, root, HISTORY_AS_OF), store, "current_year", HISTORY_AS_OF)
     return read_partition(spark, store, "current_year", HISTORY_AS_OF).select(*HISTORY_COLUMNS)
 
 
@@ -107,10 +107,10 @@ def actors_history_scd_increment(spark: SparkSession, root: str, store: str | No
     """The 2020 history extended with the 2021 snapshot; the 2021 history is
     stored as its own partition beside the untouched 2020 one."""
     store = store or fresh_dir(spark, "actors-history")
-    write_partition(_history(spark, root, HISTORY_AS_OF), store, "current_year")
+    replace_partition(_history(spark, root, HISTORY_AS_OF), store, "current_year", HISTORY_AS_OF)
     previous = read_partition(spark, store, "current_year", HISTORY_AS_OF)
     snapshot = _snapshots(spark, root, THROUGH).where(F.col("current_year") == THROUGH)
-    write_partition(scd2_increment(previous, snapshot, KEYS, TRACKED, THROUGH), store, "current_year")
+    replace_partition(scd2_increment(previous, snapshot, KEYS, TRACKED, THROUGH), store, "current_year", THROUGH)
     return read_partition(spark, store, "current_year", THROUGH).select(*HISTORY_COLUMNS)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.sources import read_partition, replace_partition, stored_partitions
+from cairn.sources import finish_rewrite, read_partition, replace_partition, stored_partitions
 
 
 def run_periods(spark: SparkSession, store: str, column: str, periods: Sequence,
@@ -16,8 +16,10 @@ def run_periods(spark: SparkSession, store: str, column: str, periods: Sequence,
     Each step reads only the previous period's partition and replaces its own,
     so the lineage never grows and a stopped run resumes at the first period
     missing from the store. A period without rows is stored too. Later periods
-    depend on earlier ones, so a gap restarts the run from that gap.
+    depend on earlier ones, so a gap restarts the run from that gap. A correction
+    of the store that was stopped half-way is completed first.
     """
+    finish_rewrite(spark, store, column)
     stored = set(stored_partitions(spark, store, column))
     first = next((i for i, p in enumerate(periods) if str(p) not in stored), len(periods))
     for i in range(first, len(periods)):

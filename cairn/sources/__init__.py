@@ -4,10 +4,13 @@ stores, bucketed tables and data-file listings."""
 from cairn.sources.schemas import SCHEMAS
 from cairn.sources.tables import (
     data_files,
+    finish_rewrite,
     read_csv,
     read_partition,
     read_table,
     replace_partition,
+    rewrite_partitions,
+    staged,
     stored_partitions,
     stream_table,
     write_bucketed,
@@ -16,7 +19,7 @@ from cairn.sources.tables import (
 )
 
 __all__ = [
-    "SCHEMAS", "data_files", "read_csv", "read_partition", "read_table", "replace_partition",
-    "stored_partitions", "stream_table", "write_bucketed", "write_partition",
-    "write_sorted",
+    "SCHEMAS", "data_files", "finish_rewrite", "read_csv", "read_partition", "read_table",
+    "replace_partition", "rewrite_partitions", "staged", "stored_partitions", "stream_table",
+    "write_bucketed", "write_partition", "write_sorted",
 ]

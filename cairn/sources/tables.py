@@ -9,13 +9,16 @@ first period not yet stored.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cairn.session import fresh_dir
 from cairn.sources.schemas import SCHEMAS
 
 
@@ -65,13 +68,23 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None,
     return df
 
 
-def write_partition(df: DataFrame, path: str, column: str) -> None:
+def write_partition(df: DataFrame, path: str, column: str, values: Iterable = ()) -> None:
     """Write ``df`` into the store at ``path``, replacing only the partitions
-    (values of ``column``) it contains."""
+    (values of ``column``) it contains, and those of ``values`` it has no rows
+    for, which are stored empty."""
+    values = [str(v) for v in values]
+    seen = Observation()
+    if values:
+        of = F.col(column).cast("string")
+        df = df.observe(seen, *[F.count(F.when(of == v, 1)).alias(v) for v in values])
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(column)
        .parquet(path))
+    rows = seen.get if values else {}
+    for value in values:
+        if not rows.get(value):
+            replace_partition(df.sparkSession.createDataFrame([], df.schema), path, column, value)
 
 
 def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
@@ -83,6 +96,62 @@ def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
     df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
 
+def rewrite_partitions(df: DataFrame, path: str, column: str, values: Iterable) -> None:
+    """Replace the partitions ``values`` with ``df``, which may read them.
+
+    The new rows are first stored elsewhere and the intention is noted in the
+    store. A run that stops half-way leaves either the old partitions or a note
+    from which :func:`finish_rewrite` completes the work.
+    """
+    spark = df.sparkSession
+    ready = fresh_dir(spark, "rewrite")
+    df.write.partitionBy(column).parquet(ready)
+    note = [(ready, json.dumps([str(v) for v in values]), df.schema.json())]
+    _note(spark, path, note)
+    finish_rewrite(spark, path, column)
+    remove_own(spark, ready)
+
+
+def finish_rewrite(spark: SparkSession, path: str, column: str) -> None:
+    """Complete a rewrite of the store at ``path`` that was stopped; else do nothing."""
+    try:
+        notes = spark.read.schema(_NOTE).parquet(f"{path.rstrip('/')}/_rewrite").collect()
+    except AnalysisException:
+        return
+    for note in notes:
+        ready = spark.read.schema(StructType.fromJson(json.loads(note.schema))).parquet(note.ready)
+        write_partition(ready, path, column, json.loads(note.partitions))
+        _note(spark, path, [])
+
+
+_NOTE = "ready string, partitions string, schema string"
+
+
+def _note(spark: SparkSession, path: str, rows: list[tuple]) -> None:
+    # Readers of the store skip names that start with an underscore.
+    spark.createDataFrame(rows, _NOTE).coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/_rewrite")
+
+
+def remove_own(spark: SparkSession, folder: str, at_exit: bool = False) -> None:
+    """Delete a folder that the caller got from ``fresh_dir`` in this run, now or when the JVM ends."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.deleteOnExit(path) if at_exit else files.delete(path, True)
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared folder and read it back.
+
+    What reads the result starts from stored files, so losing an executor
+    never repeats the work before. The folder goes when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    remove_own(spark, path, at_exit=True)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     """Partition values already stored under ``path`` (empty if no store yet).
 
