@@ -132,6 +132,17 @@ def scd2_as_of(history: DataFrame, keys: Sequence[str], tracked: Sequence[str],
                    .select(*keys, *tracked))
 
 
+def join_covering(facts: DataFrame, history: DataFrame, keys: Sequence[str], tracked: Sequence[str],
+                  period: str) -> DataFrame:
+    """Add to each fact the tracked values of the history row that covers its
+    ``period``, and ``covered``, which is false where there is none (the values
+    are NULL then, as they can be in a covering row too)."""
+    rows = history.select(*keys, *tracked, START, END, F.lit(True).alias("covered"))
+    on = [facts[k] == rows[k] for k in keys] + [rows[START] <= facts[period], rows[END] >= facts[period]]
+    return facts.join(rows, on, "left").select(*[facts[c] for c in facts.columns], *tracked,
+                                               F.coalesce("covered", F.lit(False)).alias("covered"))
+
+
 def expand_history(history: DataFrame, keys: Sequence[str], tracked: Sequence[str],
                    period_out: str = "current_year") -> DataFrame:
     """Back from streaks to one row per (entity, period) they cover."""

@@ -20,6 +20,7 @@ from cairn.operators.dimensions import (
     period_quality,
 )
 from cairn.operators.history import (
+    join_covering,
     mark_streaks,
     scd2_as_of,
     scd2_backfill,
@@ -363,3 +364,32 @@ WITH h AS (""" + ACTORS_HISTORY_AS_OF_2021_SQL + """)
 SELECT actor, count(*) AS idle_spells, CAST(max(end_date - start_date + 1) AS INTEGER) AS longest_idle_years
 FROM h WHERE NOT is_active GROUP BY actor
 """
+
+
+def film_ratings_by_prior_class(spark: SparkSession, root: str) -> DataFrame:
+    """Credits and mean rating per year and by the class that the actors held
+    the year before: 'unrated' if they had none yet, 'debut' if it is their first
+    year. Repeated credits count once.
+
+    Credits are summed per actor and year first, so an actor joins with a few
+    dozen rows, however many credits they have.
+    """
+    rating = F.col("rating").cast("double")
+    credits = (_films(spark, root).distinct().groupBy("actor", "year")
+               .agg(F.count(F.lit(1)).alias("credits"), F.sum(rating).alias("_sum"), F.count("rating").alias("_rated"))
+               .withColumn("_before", F.col("year") - 1))
+    classed = join_covering(credits, _history(spark, root, THROUGH), KEYS, ["quality_class"], "_before")
+    prior = F.when(~F.col("covered"), "debut").otherwise(F.coalesce("quality_class", F.lit("unrated")))
+    return (classed.groupBy("year", prior.alias("prior_class"))
+                   .agg(F.sum("credits").alias("credits"),
+                        F.try_divide(F.sum("_sum"), F.sum("_rated")).alias("mean_rating")))
+
+
+FILM_RATINGS_BY_PRIOR_CLASS_SQL = """
+WITH h AS (""" + ACTORS_HISTORY_AS_OF_2021_SQL + """),
+c AS (SELECT DISTINCT * FROM actor_films)
+SELECT c.year, CASE WHEN h.actor IS NULL THEN 'debut' ELSE coalesce(h.quality_class, 'unrated') END AS prior_class,
+       count(*) AS credits, avg(CAST(c.rating AS DOUBLE)) AS mean_rating
+FROM c LEFT JOIN h ON h.actor = c.actor AND c.year - 1 BETWEEN h.start_date AND h.end_date
+GROUP BY c.year, prior_class
+"""

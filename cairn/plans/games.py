@@ -61,6 +61,34 @@ def game_team_scores(spark: SparkSession, root: str) -> DataFrame:
     return teams.select("game_id", "team_id", "score", won.alias("won"))
 
 
+def game_player_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """How often two players met in games, as teammates or opponents, and the
+    points of each in those games.
+
+    Repeated rows are merged before players are paired, and pairs are summed in
+    each task before the shuffle. A game fields a few dozen players, so the pairs
+    are a fixed multiple of the appearances.
+    """
+    played = _key_points(_games(spark, root).where(F.col("player_id").isNotNull())).where(F.col("pts").isNotNull())
+    a, b = (played.select("game_id", F.col("team_id").alias(f"team_{side}"), F.col("player_id").alias(f"player_{side}"),
+                          F.col("pts").alias(f"pts_{side}")) for side in "ab")
+    relation = F.when(F.col("team_a") == F.col("team_b"), "teammates").otherwise("opponents")
+    return (a.join(b, "game_id").where(F.col("player_a") < F.col("player_b"))
+             .groupBy("player_a", "player_b", relation.alias("relation"))
+             .agg(F.count(F.lit(1)).alias("meetings"), F.sum("pts_a").alias("points_a"),
+                  F.sum("pts_b").alias("points_b")))
+
+
+GAME_PLAYER_PAIRS_SQL = """
+WITH k AS (SELECT game_id, team_id, player_id, max(pts) AS pts FROM game_details
+           WHERE player_id IS NOT NULL AND pts IS NOT NULL GROUP BY game_id, team_id, player_id)
+SELECT a.player_id AS player_a, b.player_id AS player_b,
+       CASE WHEN a.team_id = b.team_id THEN 'teammates' ELSE 'opponents' END AS relation,
+       count(*) AS meetings, CAST(sum(a.pts) AS BIGINT) AS points_a, CAST(sum(b.pts) AS BIGINT) AS points_b
+FROM k a JOIN k b ON a.game_id = b.game_id AND a.player_id < b.player_id
+GROUP BY player_a, player_b, relation
+"""
+
 GAME_DETAILS_KEY_CONFLICTS_SQL = """
 WITH copies AS (SELECT game_details.*, count(*) AS n FROM game_details GROUP BY ALL)
 SELECT game_id, team_id, player_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versions

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from cairn.plans import actors, games, matches, streams, web
+from cairn.plans import actors, games, matches, streams, visits, web
 from tests.oracle import assert_same, duck
 
 BATCH = [
@@ -22,6 +22,8 @@ BATCH = [
     (actors, "actor_films_repeated_credits", "ACTOR_FILMS_REPEATED_CREDITS_SQL"),
     (actors, "actor_career_summary", "ACTOR_CAREER_SUMMARY_SQL"),
     (actors, "actor_idle_spells", "ACTOR_IDLE_SPELLS_SQL"),
+    (actors, "film_ratings_by_prior_class", "FILM_RATINGS_BY_PRIOR_CLASS_SQL"),
+    (games, "game_player_pairs", "GAME_PLAYER_PAIRS_SQL"),
     (games, "game_details_key_conflicts", "GAME_DETAILS_KEY_CONFLICTS_SQL"),
     (games, "game_player_points", "GAME_PLAYER_POINTS_SQL"),
     (games, "game_team_scores", "GAME_TEAM_SCORES_SQL"),
@@ -45,6 +47,9 @@ BATCH = [
     (web, "user_growth_accounting", "USER_GROWTH_ACCOUNTING_SQL"),
     (web, "user_retention_cohorts", "USER_RETENTION_COHORTS_SQL"),
     (web, "host_visitor_retention", "HOST_VISITOR_RETENTION_SQL"),
+    (visits, "web_sessions", "WEB_SESSIONS_SQL"),
+    (visits, "host_checkout_funnel", "HOST_CHECKOUT_FUNNEL_SQL"),
+    (visits, "host_traffic_anomalies", "HOST_TRAFFIC_ANOMALIES_SQL"),
     (matches, "match_files_ingest", "MATCH_FILES_INGEST_SQL"),
     (matches, "match_star_join", "MATCH_STAR_JOIN_SQL"),
     (matches, "top_player_avg_kills", "TOP_PLAYER_AVG_KILLS_SQL"),
