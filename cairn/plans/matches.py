@@ -101,6 +101,13 @@ def bucketed_star_join(spark: SparkSession, root: str) -> DataFrame:
     return star_join(*(spark.table(table) for table in BUCKETED.values()), medals, maps)
 
 
+def match_star_join_bucketed(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The star join after storing the match inputs in buckets; the three large
+    tables then meet without a shuffle."""
+    ingest_match_files(spark, root, store or fresh_dir(spark, "match-tables"))
+    return bucketed_star_join(spark, root)
+
+
 def match_star_join(spark: SparkSession, root: str) -> DataFrame:
     """Matches x player rows x medal rows on match id with medal and map names.
 
@@ -233,17 +240,25 @@ def _star_values(spark: SparkSession, root: str) -> DataFrame:
     return per_match.unionByName(players)
 
 
+def _for_each_column(spark: SparkSession, counts: DataFrame, count: str) -> DataFrame:
+    """One row per cardinality column, 0 where the star join has no value of it."""
+    names = spark.createDataFrame([(c,) for c in CARDINALITY_COLUMNS], "column_name string")
+    return names.join(counts, "column_name", "left").fillna(0, [count])
+
+
 def match_column_cardinality(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct playlists, maps, players and matches in the star join."""
-    return (_star_values(spark, root).groupBy("column_name")
-            .agg(F.count_distinct("value").cast("bigint").alias("distinct_values")))
+    counts = (_star_values(spark, root).groupBy("column_name")
+              .agg(F.count_distinct("value").cast("bigint").alias("distinct_values")))
+    return _for_each_column(spark, counts, "distinct_values")
 
 
 def approx_match_column_cardinality(spark: SparkSession, root: str) -> DataFrame:
     """The same four counts from HLL sketches, which combine map-side."""
-    return (_star_values(spark, root).groupBy("column_name")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("value", 14)).cast("bigint")
-                 .alias("approx_distinct_values")))
+    counts = (_star_values(spark, root).groupBy("column_name")
+              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("value", 14)).cast("bigint")
+                   .alias("approx_distinct_values")))
+    return _for_each_column(spark, counts, "approx_distinct_values")
 
 
 def match_layout_sizes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -409,7 +424,8 @@ def match_win_model(spark: SparkSession, root: str, cutoff: dt.datetime = MODEL_
 
     The features are written once to the shared folder and read back, so
     training (several passes) and scoring do not each re-run the joins that
-    build them.
+    build them. Without earlier matches to learn from, every player is as likely
+    to win as not.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -425,6 +441,8 @@ def match_win_model(spark: SparkSession, root: str, cutoff: dt.datetime = MODEL_
     edge = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     train = rows.where(F.col("completion_date") < edge)
     score = rows.where(F.col("completion_date") >= edge)
+    if train.isEmpty():
+        return score.select("match_id", "player_gamertag", F.lit(0.5).alias("win_probability"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),

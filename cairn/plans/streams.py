@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cairn.session import fresh_dir
 from cairn.sources import stream_table
+from cairn.streaming.arrivals import first_arrivals_stream, read_hits_by_arrival
 from cairn.streaming.web import (
     WEB_COLUMNS,
     host_daily_hits_stream,
@@ -46,6 +47,14 @@ def stream_host_daily_hits(spark: SparkSession, root: str, store: str | None = N
     return read_host_daily_hits(spark, f"{store}/counts")
 
 
+def stream_host_daily_hits_by_arrival(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Per-host daily hits and visitors after each day of arrivals, late hits included."""
+    store = store or fresh_dir(spark, "hits-by-arrival")
+    start_keyed_counts(first_arrivals_stream(stream_table(spark, root, "web_arrivals")), f"{store}/hits",
+                       f"{store}/checkpoint").awaitTermination()
+    return read_hits_by_arrival(spark, f"{store}/hits")
+
+
 def stream_host_hourly_traffic(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Requests and distinct users per host and event-time hour."""
     store = store or fresh_dir(spark, "host-hourly")
@@ -104,3 +113,13 @@ SELECT user_id, device_id, min(CAST(event_time AS DATE)) AS first_active_date,
        CAST(count(DISTINCT CAST(event_time AS DATE)) AS INTEGER) AS active_days
 FROM web_events WHERE user_id IS NOT NULL AND device_id IS NOT NULL GROUP BY user_id, device_id
 """
+
+HOST_DAILY_HITS_BY_ARRIVAL_SQL = """
+WITH hits AS (SELECT host, user_id, CAST(event_time AS DATE) AS activity_date, CAST(min(received_at) AS DATE) AS arrival_date
+              FROM web_arrivals WHERE host IS NOT NULL AND user_id IS NOT NULL
+              GROUP BY host, user_id, device_id, event_time),
+versions AS (SELECT DISTINCT arrival_date, host, activity_date FROM hits)
+SELECT v.arrival_date, v.host, v.activity_date, count(*) AS hits, count(DISTINCT h.user_id) AS unique_visitors
+FROM versions v JOIN hits h ON h.host = v.host AND h.activity_date = v.activity_date AND h.arrival_date <= v.arrival_date
+GROUP BY v.arrival_date, v.host, v.activity_date
+"""

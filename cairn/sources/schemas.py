@@ -23,6 +23,10 @@ SCHEMAS = {
         "device_id bigint, browser_type string, browser_version_major int, "
         "os_type string, device_type string"
     ),
+    "web_arrivals": (
+        "received_at timestamp_ntz, user_id bigint, device_id bigint, host string, "
+        "event_time timestamp_ntz"
+    ),
     "matches": (
         "match_id string, mapid string, is_team_game boolean, playlist_id string, "
         "game_variant_id string, is_match_over boolean, completion_date timestamp_ntz, "

@@ -6,7 +6,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("actor_films", "game_details", "web_events", "devices", "matches", "match_details",
+TABLES = ("actor_films", "game_details", "web_events", "web_arrivals", "devices", "matches", "match_details",
           "medals_matches_players", "medals", "maps")
 
 

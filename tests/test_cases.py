@@ -21,7 +21,7 @@ from cairn.operators.joins import enrich_distinct
 from cairn.operators.metrics import backfill_metric_arrays, cumulate_metric_arrays, daily_metrics
 from cairn.operators.ranking import top_k_with_ties, top_with_ties
 from cairn.plans import actors, matches, web
-from cairn.sources import SCHEMAS
+from cairn.sources import SCHEMAS, read_table
 
 D = dt.date
 T = dt.datetime
@@ -369,3 +369,12 @@ def test_win_features_ignore_other_outcomes(spark, data_dir, tmp_path):
     whole, part = (matches.match_win_features(spark, r) for r in (root, str(tmp_path)))
     seen = part.count()
     assert 0 < seen < whole.count() and part.exceptAll(whole).count() == 0
+
+
+def test_match_reports_without_rows(spark, data_dir, scratch):
+    root = scratch("tables")
+    for name in matches.MATCH_INPUTS:
+        read_table(spark, os.path.join(data_dir, "odd"), name).limit(0).write.parquet(f"{root}/{name}.parquet")
+    for report in (matches.match_column_cardinality, matches.approx_match_column_cardinality):
+        assert {tuple(r) for r in report(spark, root).collect()} == {(c, 0) for c in matches.CARDINALITY_COLUMNS}
+    assert matches.match_win_model(spark, root).count() == 0

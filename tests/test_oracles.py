@@ -52,6 +52,7 @@ BATCH = [
     (visits, "host_traffic_anomalies", "HOST_TRAFFIC_ANOMALIES_SQL"),
     (matches, "match_files_ingest", "MATCH_FILES_INGEST_SQL"),
     (matches, "match_star_join", "MATCH_STAR_JOIN_SQL"),
+    (matches, "match_star_join_bucketed", "MATCH_STAR_JOIN_SQL"),
     (matches, "top_player_avg_kills", "TOP_PLAYER_AVG_KILLS_SQL"),
     (matches, "top_player_avg_kills_as_written", "TOP_PLAYER_AVG_KILLS_AS_WRITTEN_SQL"),
     (matches, "top_playlist", "TOP_PLAYLIST_SQL"),
@@ -69,6 +70,7 @@ BATCH = [
     (matches, "medal_counts_by_map", "MEDAL_COUNTS_BY_MAP_SQL"),
     (streams, "stream_web_events_ingest", "WEB_EVENTS_INGEST_SQL"),
     (streams, "stream_host_daily_hits", "HOST_DAILY_HITS_SQL"),
+    (streams, "stream_host_daily_hits_by_arrival", "HOST_DAILY_HITS_BY_ARRIVAL_SQL"),
     (streams, "stream_host_hourly_traffic", "HOST_HOURLY_TRAFFIC_SQL"),
     (streams, "stream_user_device_activity", "USER_DEVICE_ACTIVITY_SQL"),
 ]

@@ -8,6 +8,7 @@ import pytest
 
 from cairn.plans import streams
 from cairn.sources import stream_table
+from cairn.streaming.arrivals import first_arrivals_stream, read_hits_by_arrival
 from cairn.streaming.web import (
     host_daily_hits_stream,
     host_hourly_stream,
@@ -103,3 +104,18 @@ def test_counts_do_not_depend_on_the_session_time_zone(spark, data_dir, scratch,
                     streams.HOST_HOURLY_TRAFFIC_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("files, stops", [(1, [2, 5, 6]), (4, [6])])
+def test_hits_by_arrival_do_not_depend_on_batches(spark, data_dir, scratch, oracle, files, stops):
+    """Six deliveries, with the stream stopped and resumed after each of ``stops``."""
+    table = pq.read_table(os.path.join(data_dir, "sf0.01", "web_arrivals.parquet"))
+    work, size, done = scratch("arrivals"), -(-table.num_rows // 6), 0
+    os.makedirs(f"{work}/source")
+    for stop in stops:
+        for i in range(done, stop):
+            pq.write_table(table.slice(i * size, size), f"{work}/source/web_arrivals-{i}.parquet")
+        stream = stream_table(spark, f"{work}/source", "web_arrivals", max_files_per_trigger=files)
+        start_keyed_counts(first_arrivals_stream(stream), f"{work}/sink", f"{work}/checkpoint").awaitTermination()
+        done = stop
+    assert_same(read_hits_by_arrival(spark, f"{work}/sink"), oracle, streams.HOST_DAILY_HITS_BY_ARRIVAL_SQL)
