@@ -13,11 +13,13 @@ from functools import lru_cache
 from unicodedata import normalize
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 WORD_END = "</w>"
 REMEMBERED = 1_000_000
+#: New words encoded in one call.
+TOGETHER = 50
 # str.split() also parts at these four, which are no white space to the tokenizer.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 SPACE = re.compile("[^\\S\x1c-\x1f]+")
@@ -37,15 +39,24 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[k for token, k in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
+        # Single words in small letters need neither normalising nor the patterns that find words.
+        self.words = Tokenizer.from_file(path)
+        self.words.normalizer = normalizers.Sequence([])
+        self.words.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    @staticmethod
+    def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, runs: list[str]) -> None:
         """Letters are one word and the ASCII punctuation behind them another;
         such words encode many at a time, all other runs one by one."""
         words, marked, others = set(), [], []
         for run in runs:
+            if run.isalpha() and run.islower():
+                words.add(run)
+                continue
             base = run.rstrip(string.punctuation)
             small, marks = base.lower(), run[len(base):]
             if small.isalpha() and "Σ" not in base or not base:  # its small form depends on its place
@@ -55,27 +66,29 @@ class WordEncoder:
             else:
                 others.append(run)
         words = list(words.difference(self.known))
-        for at in range(0, len(words), 50):
-            some = words[at: at + 50]
-            ids = self._ids(" ".join(some))
-            for word, own in zip(some, np.split(ids, np.flatnonzero(self.ends[ids]) + 1)):
-                self.known[word] = own.tobytes()
+        for at in range(0, len(words), TOGETHER):
+            some = words[at: at + TOGETHER]
+            ids = self._ids(self.words, " ".join(some))
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            self.known.update(zip(some, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
         for run, parts in marked:
             self.known[run] = b"".join(map(self.known.__getitem__, parts))
         for run in others:
-            self.known[run] = self._ids(run).tobytes()
+            self.known[run] = self._ids(self.tokenizer, run).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
         text = normalize("NFC", text or "")
         runs = SPACE.split(text) if NOT_SPACE.search(text) else text.split()
-        missing = set(runs).difference(self.known)
+        found = [*map(self.known.get, runs)]
+        missing = {run for run, ids in zip(runs, found) if ids is None}
         if missing:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
                 missing = set(runs)
             self._learn(list(missing))
-        return b"".join(map(self.known.__getitem__, runs))
+            found = map(self.known.__getitem__, runs)
+        return b"".join(found)
 
 
 @lru_cache(maxsize=1)
