@@ -52,20 +52,20 @@ class WordEncoder:
     def _learn(self, runs: list[str]) -> None:
         """Letters are one word and the ASCII punctuation behind them another;
         such words encode many at a time, all other runs one by one."""
-        words, marked, others = set(), [], []
+        words, parts_of, marked, others = [], set(), [], []
         for run in runs:
             if run.isalpha() and run.islower():
-                words.add(run)
+                words.append(run)
                 continue
             base = run.rstrip(string.punctuation)
             small, marks = base.lower(), run[len(base):]
             if small.isalpha() and "Σ" not in base or not base:  # its small form depends on its place
                 parts = [part for part in (small, marks) if part]
                 marked.append((run, parts))
-                words.update(parts)
+                parts_of.update(parts)
             else:
                 others.append(run)
-        words = list(words.difference(self.known))
+        words += parts_of.difference(self.known, words)
         for at in range(0, len(words), TOGETHER):
             some = words[at: at + TOGETHER]
             ids = self._ids(self.words, " ".join(some))
@@ -85,9 +85,10 @@ class WordEncoder:
         if missing:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-                missing = set(runs)
             self._learn(list(missing))
-            found = map(self.known.__getitem__, runs)
+            # Looking up a run among many is slow, so only those just learned are looked up again.
+            new = {run: self.known[run] for run in missing}
+            found = [new[run] if ids is None else ids for run, ids in zip(runs, found)]
         return b"".join(found)
 
 
