@@ -28,6 +28,7 @@ from cairn.operators.history import (
     scd2_increment_as_written,
     scd2_start,
 )
+from cairn.operators.graph import largest_member, link_distances
 from cairn.plans.incremental import run_periods
 from cairn.session import fresh_dir
 from cairn.sources import read_partition, read_table, replace_partition, write_partition
@@ -393,3 +394,10 @@ SELECT c.year, CASE WHEN h.actor IS NULL THEN 'debut' ELSE coalesce(h.quality_cl
 FROM c LEFT JOIN h ON h.actor = c.actor AND c.year - 1 BETWEEN h.start_date AND h.end_date
 GROUP BY c.year, prior_class
 """
+
+
+def actor_collaboration_distance(spark: SparkSession, root: str, start: str | None = None) -> DataFrame:
+    """How many shared films separate each actor from ``start``, by default the one
+    with the most films; NULL for actors whom no chain of films reaches."""
+    films = _films(spark, root)
+    return link_distances(films, "actorid", "filmid", start or largest_member(films, "actorid", "filmid"))

@@ -50,6 +50,9 @@ BATCH = [
     (visits, "web_sessions", "WEB_SESSIONS_SQL"),
     (visits, "host_checkout_funnel", "HOST_CHECKOUT_FUNNEL_SQL"),
     (visits, "host_traffic_anomalies", "HOST_TRAFFIC_ANOMALIES_SQL"),
+    (visits, "campaign_attribution", "CAMPAIGN_ATTRIBUTION_SQL"),
+    (visits, "anonymous_hit_users", "ANONYMOUS_HIT_USERS_SQL"),
+    (visits, "user_device_monthly_activity", "USER_DEVICE_MONTHLY_ACTIVITY_SQL"),
     (matches, "match_files_ingest", "MATCH_FILES_INGEST_SQL"),
     (matches, "match_star_join", "MATCH_STAR_JOIN_SQL"),
     (matches, "match_star_join_bucketed", "MATCH_STAR_JOIN_SQL"),
