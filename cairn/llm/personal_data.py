@@ -179,6 +179,14 @@ def _sequences(text: str) -> Iterator[tuple[list[int], list[str]]]:
         start += len(line) + 1
 
 
+def _plausible(kind: str, words: list[str]) -> bool:
+    """Card and phone numbers have as many digits as the patterns ask for, and a card's pass its checksum."""
+    digits = "".join(c for word in words for c in word if "0" <= c <= "9")
+    if kind == "card":
+        return 12 <= len(digits) <= 19 and _luhn(digits)
+    return kind != "phone" or len(digits) <= 15
+
+
 def _tagged_spans(starts: list[int], words: list[str], tags: np.ndarray) -> Iterator[Span]:
     at = 0
     while at < len(tags):
@@ -188,7 +196,7 @@ def _tagged_spans(starts: list[int], words: list[str], tags: np.ndarray) -> Iter
             while end < len(tags) and tags[end] == 2 + 2 * kind:
                 end += 1
             last = words[end - 1].rstrip(".,;!?")
-            if any(map(CUE.search, words[at:end])):
+            if any(map(CUE.search, words[at:end])) and _plausible(KINDS[kind], words[at:end]):
                 yield starts[at], KINDS[kind], starts[end - 1] + len(last or words[end - 1])
         at = end
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,6 +20,8 @@ from cairn.sources.tables import read_table
 RANKS = "byte_bpe_50k.tiktoken"
 # How the rank file's tokenizer splits text before merging bytes.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The pattern gives up on very long white space, which is one piece but for its last character.
+LONG_SPACE = re.compile("[^\\S\x1c-\x1f]{100000,}")
 
 
 @lru_cache(maxsize=1)
@@ -31,6 +34,17 @@ def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def _tokens(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) > 100_000 else ():
+        end = run.end() - (run.end() < len(text))  # the last one goes with what follows
+        parts += [encoding.encode_to_numpy(text[at:run.start()], disallowed_special=()),
+                  encoding._encode_single_piece(text[run.start():end])]
+        at = end
+    parts.append(encoding.encode_to_numpy(text[at:], disallowed_special=()))
+    return np.concatenate(parts).astype(np.int64) if len(parts) > 1 else parts[0]
+
+
 def attribute(ends: np.ndarray, sections: np.ndarray) -> np.ndarray:
     """Number of tokens in each section.
 
@@ -69,7 +83,7 @@ def section_token_counts(docs: DataFrame, tokenizers: str | None = None, id_col:
                 sections = np.flatnonzero(data == 10) + 1
                 if not len(sections) or sections[-1] < len(data):
                     sections = np.r_[sections, len(data)]
-                tokens = encoding.encode_to_numpy(text or "", disallowed_special=())
+                tokens = _tokens(encoding, text or "")
                 counts = attribute(np.cumsum(lengths[tokens]), sections)
                 parts.append((np.arange(len(sections)), np.r_[0, sections[:-1]], sections, counts))
             ids = batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])))

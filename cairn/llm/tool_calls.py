@@ -3,27 +3,35 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict}
+TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
+         "null": type(None)}
 MESSAGE = ("conv_id long, turn long, call long, step int, role string, link string, "
            "errors array<string>, message string")
 
 
 def canonical(value: object) -> str:
     """JSON with sorted keys, no white space and no escapes that are not needed."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    # Half of a surrogate pair is no character, so it keeps its escape.
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def _is(value: object, kind: str) -> bool:
+    return isinstance(value, TYPES[kind]) and (kind == "boolean" or not isinstance(value, bool))
 
 
 def argument_errors(arguments: object, schema: dict | None) -> list[str]:
     """What is wrong with a call's arguments under a JSON schema of an object.
 
-    Understands ``properties`` with a ``type`` or ``enum``, ``required`` and
-    ``additionalProperties: false``.
+    Understands ``properties`` with a ``type`` (or a list of them) or ``enum``,
+    ``required`` and ``additionalProperties: false``.
     """
     if schema is None:
         return ["unknown tool"]
@@ -36,18 +44,22 @@ def argument_errors(arguments: object, schema: dict | None) -> list[str]:
             errors += [f"unexpected {name}"] if schema.get("additionalProperties") is False else []
             continue
         kind = known[name].get("type")
-        right = kind is None or isinstance(value, TYPES[kind]) and (kind == "boolean" or not isinstance(value, bool))
-        if not right:
-            errors.append(f"{name} is no {kind}")
+        kinds = kind if isinstance(kind, list) else [kind] if kind else []
+        if kinds and not any(_is(value, k) for k in kinds):
+            errors.append(f"{name} is no {' or '.join(kinds)}")
         elif "enum" in known[name] and value not in known[name]["enum"]:
             errors.append(f"{name} is not allowed")
     return errors
 
 
 def _parsed(text: str | None) -> object:
+    """The value of ``text``; none if it is no JSON, holds a number that JSON
+    cannot write, or is nested too deeply to be written again."""
     try:
-        return json.loads(text or "")
-    except ValueError:
+        value = json.loads(text or "")
+        canonical([value])
+        return value
+    except (ValueError, RecursionError):
         return None
 
 

@@ -8,8 +8,10 @@ from hashlib import sha256
 import pytest
 
 from cairn.llm.personal_data import KINDS, all_spans, document_personal_data, find_personal_data, pattern_spans, train_tagger
+from cairn.llm import token_counts
 from cairn.llm.token_counts import section_token_counts
-from cairn.llm.tool_calls import argument_errors, link_tool_calls
+from cairn.llm.tool_calls import _parsed, argument_errors, canonical, link_tool_calls
+from cairn.llm.word_tokens import tokenizer_path
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
             "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
@@ -60,6 +62,15 @@ def test_tagger_reads_long_words_whole():
     assert base == [] and spans == [(9, "email", 64)]
 
 
+def test_tagger_leaves_other_long_numbers_alone():
+    # Invented numbers; the first fails the checksum of cards.
+    texts = ["card 4000123456789011 was charged", "card number 4000.1234.5678.9010 expires soon",
+             "card 4000.1234.5678.9017 was charged"]
+    assert [[k for _, k, _ in spans] for _, spans in all_spans(texts[:1], train_tagger())] == [[]]
+    for (_, spans), text in zip(all_spans(texts[1:], train_tagger()), texts[1:]):
+        assert all(sum(c.isdigit() for c in text[a:b]) <= 15 for a, k, b in spans if k == "phone")
+
+
 def test_table_summary_matches_plain_searches(spark, data_dir):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_dir}/odd/documents.parquet").collect()}
     rows = document_personal_data(spark, f"{data_dir}/odd").collect()
@@ -73,10 +84,7 @@ def test_table_summary_matches_plain_searches(spark, data_dir):
 
 
 def test_section_counts_add_up(spark):
-    from cairn.llm.token_counts import RANKS, _encoding
-    from cairn.llm.word_tokens import tokenizer_path
-
-    encoding, _ = _encoding(tokenizer_path(None, RANKS))
+    encoding, _ = token_counts._encoding(tokenizer_path(None, token_counts.RANKS))
     texts = [None, "", "\n", "\n\n\n  x\n", "one two\nthree  \n\n   four", "é\n日本語\n" * 40, "<|endoftext|>\n", "a b " * 20_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "0 AS section")
     own = defaultdict(list)
@@ -109,6 +117,29 @@ def test_argument_errors(arguments, errors):
     assert argument_errors(arguments, None) == ["unknown tool"]
 
 
+def test_unusual_json():
+    # Made-up arguments that JSON allows but programs stumble over.
+    kinds = {"properties": {"a": {"type": ["string", "null"]}, "b": {"type": "null"}}}
+    assert argument_errors({"a": None, "b": None}, kinds) == []
+    assert argument_errors({"a": 1, "b": 1}, kinds) == ["a is no string or null", "b is no null"]
+    assert canonical(_parsed(r'{"a": "\ud800x"}')) == r'{"a":"\ud800x"}'
+    assert [_parsed(t) for t in ('{"a": NaN}', "[1e999]", "[" * 200_000, '{"a": ' * 3000 + "1" + "}" * 3000, None)][:3] == [None] * 3
+    assert canonical(_parsed("[" * 100 + "]" * 100)) == "[" * 100 + "]" * 100
+
+
+@pytest.mark.parametrize("tail", ["", "x", "\n5"])
+def test_long_white_space_counts_like_short(tail, monkeypatch):
+    encoding, _ = token_counts._encoding(tokenizer_path(None, token_counts.RANKS))
+    text = "a  b" + " \n" * 200 + "c" + " " * 300 + tail
+    monkeypatch.setattr(token_counts, "LONG_SPACE", re.compile(r"\s{150,}"))
+    assert list(token_counts._tokens(encoding, "y" * 100_001 + text)) == encoding.encode_ordinary("y" * 100_001 + text)
+
+
+def test_a_million_spaces(spark):
+    rows = section_token_counts(spark.createDataFrame([(1, "a" + " " * 1_000_000 + "b")], "doc_id long, text string")).collect()
+    assert [(r.start, r.end) for r in rows] == [(0, 1_000_002)] and rows[0].n_tokens > 2
+
+
 def test_results_follow_their_calls(spark):
     call = lambda i, name="find", arguments='{"q": "é", "n": 2}': (i, name, arguments)
     # Made-up chat turns.

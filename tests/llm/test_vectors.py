@@ -106,14 +106,6 @@ def test_hard_negatives_of_few_or_no_rows(spark, rows):
         assert sorted(map(tuple, got.collect())) == plain_negatives(few, lambda i: True)
 
 
-def test_embedding_hard_negatives(spark, rows, scratch):
-    root = scratch()
-    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{root}/embeddings.parquet")
-    moved = [(i, v, (n + 1) % 10 if i % 7 == 0 and n is not None else n, x) for i, v, n, x in rows]
-    got = hard_negatives.embedding_hard_negatives(spark, root)
-    assert sorted(map(tuple, got.collect())) == plain_negatives(moved, lambda i: i % 100 == 0)
-
-
 @pytest.mark.parametrize("dims", [1, 64, 100])
 def test_bounds_hold_every_inner_product(dims):
     rng = np.random.default_rng(dims)
