@@ -145,9 +145,17 @@ def _machine(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return out
 
 
-def train_toxicity(rows: list[tuple[str | None, int]], toxic_share: float) -> ToxicityModel:
+def train_toxicity(rows: list[tuple[str | None, int]], toxic_share: float, landmark_chars: int = 40,
+                   common_clean: int = 4000, other_clean: int = 12_000, candidates: int = CANDIDATES) -> ToxicityModel:
     """Learn from texts labelled 0 or 1; ``toxic_share`` is the share of ones
-    to expect. Without rows of both labels every score is near zero."""
+    to expect. Without rows of both labels every score is near zero.
+
+    What bounds the training: landmarks are the first ``landmark_chars``
+    characters of words; the clean examples are the ``common_clean`` commonest
+    words of clean texts and an even spread of from ``other_clean`` to twice as
+    many others; the toxic ones come from the ``candidates`` words that lean most
+    to toxic texts. Scoring has no such bounds and reads every word whole.
+    """
     texts = [(sorted(set((t or "").lower().split())), int(label)) for t, label in rows]
     counts = {k: Counter(w for words, label in texts if label == k for w in words) for k in (0, 1)}
     size = {k: max(1, sum(label == k for _, label in texts)) for k in (0, 1)}
@@ -159,13 +167,13 @@ def train_toxicity(rows: list[tuple[str | None, int]], toxic_share: float) -> To
     if not counts[0] or not leaning:
         return ToxicityModel(np.zeros(LETTERS ** 3, np.float32), -1.0, np.array([0.0] * (TOP + 1) + [-10.0]))
     common = [w for w, _ in counts[0].most_common(LANDMARKS // 4)]
-    landmarks = list(dict.fromkeys(w[:40] for w in leaning[: LANDMARKS - len(common)] + common))
+    landmarks = list(dict.fromkeys(w[:landmark_chars] for w in leaning[: LANDMARKS - len(common)] + common))
     # Words of clean texts are clean; the commonest and an even spread count.
     words = sorted(counts[0], key=lambda w: (-counts[0][w], w))
-    clean = words[:4000] + words[4000:: max(1, len(words) // 12_000)]
+    clean = words[:common_clean] + words[common_clean:: max(1, len(words) // other_clean)]
     # A toxic text's witnesses are the words that speak most against it, at
     # first those that lean most to toxic texts, then those the machine picks.
-    own = leaning[:CANDIDATES]
+    own = leaning[:candidates]
     place, value = {w: k for k, w in enumerate(own)}, np.array([lean(w) for w in own])
     toxic = [known for words, label in texts if label
              and (known := np.array([place[w] for w in words if w in place], np.int64)).size]
