@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,23 +68,14 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None,
     return df
 
 
-def write_partition(df: DataFrame, path: str, column: str, values: Iterable = ()) -> None:
+def write_partition(df: DataFrame, path: str, column: str) -> None:
     """Write ``df`` into the store at ``path``, replacing only the partitions
-    (values of ``column``) it contains, and those of ``values`` it has no rows
-    for, which are stored empty."""
-    values = [str(v) for v in values]
-    seen = Observation()
-    if values:
-        of = F.col(column).cast("string")
-        df = df.observe(seen, *[F.count(F.when(of == v, 1)).alias(v) for v in values])
+    (values of ``column``) it has rows for. Where a partition may have become
+    empty, :func:`replace_partition` or :func:`rewrite_partitions` clears it."""
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(column)
        .parquet(path))
-    rows = seen.get if values else {}
-    for value in values:
-        if not rows.get(value):
-            replace_partition(df.sparkSession.createDataFrame([], df.schema), path, column, value)
 
 
 def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
@@ -120,7 +111,9 @@ def finish_rewrite(spark: SparkSession, path: str, column: str) -> None:
         return
     for note in notes:
         ready = spark.read.schema(StructType.fromJson(json.loads(note.schema))).parquet(note.ready)
-        write_partition(ready, path, column, json.loads(note.partitions))
+        write_partition(ready, path, column)
+        for value in set(json.loads(note.partitions)).difference(stored_partitions(spark, note.ready, column)):
+            replace_partition(ready.limit(0), path, column, value)
         _note(spark, path, [])
 
 
