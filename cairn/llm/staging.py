@@ -1,22 +1,5 @@
 """Intermediate tables in the cluster's shared folder."""
 
-from __future__ import annotations
+from cairn.sources import staged
 
-from pyspark.sql import DataFrame
-
-from cairn.session import fresh_dir
-
-
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new folder below the shared folder and read it back.
-
-    What reads the result starts from stored files, so losing an executor
-    never repeats the work before. The folder goes when the session's JVM ends.
-    """
-    spark = df.sparkSession
-    path = fresh_dir(spark, label)
-    df.write.parquet(path)
-    jvm, hadoop = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(hadoop).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["staged"]
