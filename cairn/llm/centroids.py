@@ -51,11 +51,16 @@ def _distances(cells: np.ndarray, centroids: np.ndarray) -> np.ndarray:
             - 2 * products(cells, centroids))
 
 
+def _short(distances: np.ndarray, terms: int) -> np.ndarray:
+    """The same numbers in half the space, where a sum of ``terms`` such still fits."""
+    return distances.astype(np.uint32) if distances.max(initial=0) * terms < 1 << 32 else distances
+
+
 def _nearest(blocks: RDD, slices: dict[int, np.ndarray], parts: int) -> RDD:
     """(part, (cluster of each vector, its squared distance)); ties go to the smaller number."""
-    partial = blocks.map(lambda b: (b[0][0], _distances(b[1], slices[b[0][1]])))
+    partial = blocks.map(lambda b: (b[0][0], _short(_distances(b[1], slices[b[0][1]]), len(slices))))
     return partial.reduceByKey(np.add, parts).mapValues(
-        lambda d: (d.argmin(axis=1).astype(np.int32), d.min(axis=1)))
+        lambda d: (d.argmin(axis=1).astype(np.int32), d.min(axis=1).astype(np.int64)))
 
 
 def _sums(cells: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:
