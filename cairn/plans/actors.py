@@ -126,18 +126,19 @@ def actors_history_scd_increment_as_written(spark: SparkSession, root: str) -> D
 
 
 def roll_actor_history(spark: SparkSession, snapshots_store: str, store: str,
-                       first: int = FIRST_YEAR, through: int = THROUGH) -> None:
+                       first: int = FIRST_YEAR, through: int = THROUGH, run: int = 1) -> None:
     """Apply one history increment per year from ``first`` (resumable); each
-    year reads only the previous as-of partition and that year's snapshot."""
+    year reads only the previous as-of partition and that year's snapshot.
+    Column ``run`` keeps the number of the run that stored a year."""
 
     def step(previous, year):
         snapshot = read_partition(spark, snapshots_store, "current_year", year)
         if snapshot is None:
             # No actor has a snapshot yet in early years: the year is empty.
             snapshot = spark.createDataFrame([], SNAPSHOT_CLASSES_SCHEMA)
-        if previous is None:
-            return scd2_start(snapshot, KEYS, TRACKED, year)
-        return scd2_increment(previous, snapshot, KEYS, TRACKED, year)
+        history = (scd2_start(snapshot, KEYS, TRACKED, year) if previous is None
+                   else scd2_increment(previous, snapshot, KEYS, TRACKED, year))
+        return history.withColumn("run", F.lit(run))
 
     run_periods(spark, store, "current_year", list(range(first, through + 1)), step)
 
@@ -151,6 +152,17 @@ def actors_history_scd_rolling(spark: SparkSession, root: str, store: str | None
     return read_partition(spark, store, "current_year", THROUGH).select(*HISTORY_COLUMNS)
 
 
+def actors_history_scd_rolling_partial(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every stored as-of year of a rolling history whose first run stopped after
+    2020, with the run that stored it: the second run only adds 2021."""
+    snapshots_store = fresh_dir(spark, "actor-snapshots")
+    write_partition(_snapshots(spark, root, THROUGH), snapshots_store, "current_year")
+    store = store or fresh_dir(spark, "actors-history-rolling")
+    roll_actor_history(spark, snapshots_store, store, through=HISTORY_AS_OF, run=1)
+    roll_actor_history(spark, snapshots_store, store, run=2)
+    return spark.read.parquet(store).select(*HISTORY_COLUMNS, "run")
+
+
 def actor_class_as_of(spark: SparkSession, root: str, year: int = 2000) -> DataFrame:
     """Each actor's class and activity as they stood in ``year``."""
     return scd2_as_of(_history(spark, root, THROUGH), KEYS, TRACKED, year)
@@ -270,6 +282,14 @@ FROM marked
 ACTORS_HISTORY_AS_OF_2020_SQL = _HISTORY_SQL.format(through=HISTORY_AS_OF)
 ACTORS_HISTORY_AS_OF_2021_SQL = _HISTORY_SQL.format(through=THROUGH)
 
+# A history as of a year is the last one cut off at that year.
+ACTORS_HISTORY_EVERY_YEAR_SQL = """
+SELECT h.actor, h.quality_class, h.is_active, h.start_date, least(h.end_date, y.year) AS end_date,
+       y.year AS current_year, CASE WHEN y.year <= 2020 THEN 1 ELSE 2 END AS run
+FROM (""" + ACTORS_HISTORY_AS_OF_2021_SQL + """) h
+JOIN (SELECT CAST(unnest(range(1970, 2022)) AS INTEGER) AS year) y ON h.start_date <= y.year
+"""
+
 ACTORS_HISTORY_INCREMENT_AS_WRITTEN_SQL = """
 WITH h AS (""" + ACTORS_HISTORY_AS_OF_2020_SQL + """),
 s AS (""" + ACTOR_SNAPSHOT_CLASSES_SQL + """),

@@ -84,6 +84,7 @@ BATCH = [
 LOADS = [
     (actors, "actors_yearly_load", "ACTORS_2021_SNAPSHOT_SQL"),
     (actors, "actors_history_scd_rolling", "ACTORS_HISTORY_AS_OF_2021_SQL"),
+    (actors, "actors_history_scd_rolling_partial", "ACTORS_HISTORY_EVERY_YEAR_SQL"),
     (web, "hosts_cumulated_load", "HOSTS_CUMULATED_SQL"),
     (web, "host_activity_reduced_load", "HOST_ACTIVITY_REDUCED_FEBRUARY_SQL"),
     (web, "user_devices_cumulated_load", "USER_DEVICES_CUMULATED_SQL"),
