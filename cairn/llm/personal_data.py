@@ -2,16 +2,17 @@
 
 Patterns find well-formed e-mail and IP addresses, card and phone numbers. A
 linear-chain conditional random field over word shapes adds those written in
-other ways. It is trained from a small labelled table and decoded by Viterbi,
-many word sequences at a time.
+other ways. It is trained from a small labelled table, reads every word of a
+text and is decoded by Viterbi, many word sequences at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, islice
 from zlib import crc32
 
 import numpy as np
@@ -32,7 +33,11 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 CUE = re.compile(r"[0-9@]|[\[(](?:at|AT)[\])]|\b(?:dot|DOT)\b")
 WORD = re.compile(r"\S+")
-CONTEXT = 4
+# Lines are decoded in pieces of PIECE words, each with up to CONTEXT words of its
+# line on either side, and BLOCK words at a time.
+PIECE = 256
+CONTEXT = 16
+BLOCK = 1 << 17
 FEATURES = 1 << 12
 TAGS = 1 + 2 * len(KINDS)  # outside; then first and later words of each kind
 Span = tuple[int, str, int]
@@ -72,21 +77,33 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
-@lru_cache(maxsize=50_000)
 def _shape(word: str) -> tuple[str, ...]:
     """What a word looks like: its shape, its length in digits, and the word
-    itself if it has no digits and is short."""
+    itself if it has no digits and is short. The end of a line is an empty word."""
+    if not word:
+        return ("",) * 4
+    if word.isalpha():
+        return ("a", "a", "digits 0", word.lower() if len(word) < 9 else "word")
     shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "0", word))
     digits = sum(c.isdigit() for c in word)
     return (shape, re.sub(r"0+", "0", shape), f"digits {digits}", word.lower() if not digits and len(word) < 9 else "word")
 
 
+@lru_cache(maxsize=100_000)
+def _places(feature: str) -> tuple[int, int, int]:
+    """Where the weights of a feature stand: for its own word, the word after it and the word before it."""
+    return tuple(crc32(f"{at} {feature}".encode("utf-8", "surrogatepass")) % FEATURES for at in ("", "before", "after"))
+
+
+def _hashed(words: Iterable[str]) -> np.ndarray:
+    """The places of each word's features, as (word, feature, own or before or after)."""
+    return np.array([_places(f) for w in words for f in _shape(w)]).reshape(-1, 4, 3)
+
+
 def _features(words: list[str]) -> np.ndarray:
     """Hashed features of each word, with those of the words beside it."""
-    shapes = [("<",), *map(_shape, words), (">",)]
-    return np.array([[crc32(f"{at} {f}".encode("utf-8", "surrogatepass")) % FEATURES
-                      for at, s in (("", shapes[k]), ("before", shapes[k - 1]), ("after", shapes[k + 1]))
-                      for f in (s * 4)[:4]] for k in range(1, len(shapes) - 1)])
+    own = _hashed(["", *words, ""])
+    return np.concatenate([own[1:-1, :, 0], own[:-2, :, 1], own[2:, :, 2]], axis=1)
 
 
 @dataclass
@@ -96,24 +113,37 @@ class Tagger:
     states: np.ndarray
     steps: np.ndarray
 
+    def scores(self, sequences: list[list[str]]) -> np.ndarray:
+        """Tag scores of all words, one sequence after the other, each behind an empty word."""
+        index: dict[str, int] = {}
+        words = chain.from_iterable(chain([""], s) for s in sequences)
+        codes = np.array([index.setdefault(w, len(index)) for w in chain(words, [""])])
+        places = _hashed(index)
+        table = sum(self.states[places[:, k]] for k in range(4))
+        scores = table[codes, 0]
+        scores[1:] += table[codes[:-1], 1]
+        scores[:-1] += table[codes[1:], 2]
+        return scores
+
     def decode(self, sequences: list[list[str]]) -> list[np.ndarray]:
-        """The best tags of each word sequence, all sequences in step."""
-        order = sorted(range(len(sequences)), key=lambda k: -len(sequences[k]))
-        scores = [self.states[_features(sequences[k])].sum(axis=1) for k in order]
-        lengths = np.array([len(s) for s in scores])
-        best, back = np.stack([s[0] for s in scores]), []
-        for at in range(1, lengths[0]):
-            active = int(np.searchsorted(-lengths, -at))  # the longer ones come first
-            ways = best[:active, :, None] + self.steps
-            back.append(ways.argmax(axis=1))
-            best[:active] = ways.max(axis=1) + np.stack([s[at] for s in scores[:active]])
-        tags, out = best.argmax(axis=1), [np.empty(n, np.int64) for n in lengths]
-        for at in range(lengths[0] - 1, -1, -1):
-            for k in range(int(np.searchsorted(-lengths, -at))):
-                out[k][at] = tags[k]
-                if at:
-                    tags[k] = back[at - 1][k, tags[k]]
-        return [tags for _, tags in sorted(zip(order, out), key=lambda x: x[0])]
+        """The best tags of each word sequence, all sequences in step. None may be empty."""
+        scores = self.scores(sequences)
+        lengths = np.array([len(s) for s in sequences])
+        order = np.argsort(-lengths, kind="stable")  # the longer ones come first
+        starts = (np.cumsum(lengths + 1) - lengths)[order]
+        best = [scores[starts].T]
+        for at in range(1, lengths[order[0]]):
+            active = int(np.searchsorted(-lengths[order], -at))
+            ways = (best[-1][:, None, :active] + self.steps[:, :, None]).max(axis=0)
+            best.append(ways + scores[starts[:active] + at].T)
+        tags, now, longer = np.zeros(len(scores), np.int64), np.zeros(len(order), np.int64), 0
+        for at in range(len(best) - 1, -1, -1):
+            active = best[at].shape[1]
+            now[:longer] = (best[at][:, :longer] + self.steps[:, now[:longer]]).argmax(axis=0)
+            now[longer:active] = best[at][:, longer:].argmax(axis=0)
+            tags[starts[:active] + at] = now[:active]
+            longer = active
+        return [own[1:] for own in np.split(tags[:-1], np.cumsum(lengths + 1)[:-1])]
 
 
 def _labelled(line: str) -> tuple[list[str], np.ndarray]:
@@ -156,27 +186,24 @@ def train_tagger(examples: str = EXAMPLES, rounds: int = 60) -> Tagger:
     return tagger
 
 
-def _sequences(text: str) -> Iterator[tuple[list[int], list[str]]]:
-    """Starts and words of the runs within ``CONTEXT`` words of a cue.
-
-    Plain words further off hold no personal data that shapes could tell.
-    """
-    start = 0
-    for line in text.split("\n"):
-        if CUE.search(line):
-            words = [(start + m.start(), m[0]) for m in WORD.finditer(line)]
-            run, until = [], -1
-            cues = [k for k, (_, w) in enumerate(words) if CUE.search(w)]
-            for cue in cues:
-                if run and cue - CONTEXT > until:
-                    yield [s for s, _ in run], [w for _, w in run]
-                    run = []
-                first = max(until + 1, cue - CONTEXT) if run else max(0, cue - CONTEXT)
-                until = min(len(words) - 1, cue + CONTEXT)
-                run += words[first: until + 1]
-            if run:
-                yield [s for s, _ in run], [w for _, w in run]
-        start += len(line) + 1
+def _tagged_lines(texts: list[str], tagger: Tagger) -> Iterator[tuple[int, int, str, np.ndarray]]:
+    """Text number, start, line and tags of every line with a tag in it."""
+    lines, pieces, counts = [], [], []
+    for number, text in enumerate(texts):
+        start = 0
+        for line in text.split("\n"):
+            words = line.split()
+            lines.append((number, start, line))
+            counts.append(-(-len(words) // PIECE))
+            pieces += [words[max(0, k - CONTEXT): k + PIECE + CONTEXT] for k in range(0, len(words), PIECE)]
+            start += len(line) + 1
+    blocks = np.cumsum([len(p) for p in pieces], dtype=np.int64) // BLOCK
+    cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(pieces)]
+    tags = chain.from_iterable(tagger.decode(pieces[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b)
+    for line, count in zip(lines, counts):
+        own = [t[CONTEXT if k else 0:][:PIECE] for k, t in enumerate(islice(tags, count))]
+        if any(map(np.any, own)):
+            yield *line, np.concatenate(own)
 
 
 def _plausible(kind: str, words: list[str]) -> bool:
@@ -187,27 +214,27 @@ def _plausible(kind: str, words: list[str]) -> bool:
     return kind != "phone" or len(digits) <= 15
 
 
-def _tagged_spans(starts: list[int], words: list[str], tags: np.ndarray) -> Iterator[Span]:
-    at = 0
-    while at < len(tags):
-        end = at + 1
-        if tags[at]:
-            kind = int(tags[at] - 1) // 2
-            while end < len(tags) and tags[end] == 2 + 2 * kind:
-                end += 1
-            last = words[end - 1].rstrip(".,;!?")
-            if any(map(CUE.search, words[at:end])) and _plausible(KINDS[kind], words[at:end]):
-                yield starts[at], KINDS[kind], starts[end - 1] + len(last or words[end - 1])
-        at = end
+def _tagged_spans(start: int, line: str, tags: np.ndarray) -> Iterator[Span]:
+    """Runs of one kind that hold a digit, an @ or a spelled-out "at" or "dot"."""
+    words, end = list(WORD.finditer(line)), 0
+    for at in np.flatnonzero(tags).tolist():
+        if at < end:
+            continue
+        kind, end = int(tags[at] - 1) // 2, at + 1
+        while end < len(tags) and tags[end] == 2 + 2 * kind:
+            end += 1
+        own = [m[0] for m in words[at:end]]
+        if any(map(CUE.search, own)) and _plausible(KINDS[kind], own):
+            last = own[-1].rstrip(".,;!?") or own[-1]
+            yield start + words[at].start(), KINDS[kind], start + words[end - 1].start() + len(last)
 
 
 def all_spans(texts: list[str], tagger: Tagger) -> Iterator[tuple[list[Span], list[Span]]]:
     """Pattern spans of each text, and these with the tagger's own, which are
     added where they touch none of them."""
-    runs = [(k, *run) for k, text in enumerate(texts) for run in _sequences(text)]
     added: dict[int, list[Span]] = {}
-    for (k, starts, words), tags in zip(runs, tagger.decode([words for _, _, words in runs]) if runs else ()):
-        added.setdefault(k, []).extend(_tagged_spans(starts, words, tags))
+    for number, start, line, tags in _tagged_lines(texts, tagger):
+        added.setdefault(number, []).extend(_tagged_spans(start, line, tags))
     for k, text in enumerate(texts):
         base = pattern_spans(text)
         ends = np.maximum.accumulate([0, *(e for _, _, e in base)])

@@ -4,10 +4,13 @@ import json
 import re
 from collections import defaultdict
 from hashlib import sha256
+from itertools import product
 
+import numpy as np
 import pytest
 
-from cairn.llm.personal_data import KINDS, all_spans, document_personal_data, find_personal_data, pattern_spans, train_tagger
+from cairn.llm import personal_data
+from cairn.llm.personal_data import KINDS, _features, all_spans, document_personal_data, find_personal_data, pattern_spans, train_tagger
 from cairn.llm import token_counts
 from cairn.llm.token_counts import section_token_counts
 from cairn.llm.tool_calls import _parsed, argument_errors, canonical, link_tool_calls
@@ -56,6 +59,31 @@ def test_tagger_adds_other_spellings(spark):
     assert find_personal_data(docs.limit(0), train_tagger()).count() == 0
 
 
+def test_decoding_finds_the_best_of_all_taggings():
+    tagger, rng = train_tagger(), np.random.default_rng(3)
+    words = ["call", "555", "010", "lena", "[at]", "x.example", "10.0.0.7:80", "the", "(dot)", "org"]
+    sequences = [[words[i] for i in rng.integers(0, len(words), n)] for n in (1, 4, 2, 4, 3, 4)]
+    for own, tags in zip(sequences, tagger.decode(sequences)):
+        scores = tagger.states[_features(own)].sum(axis=1)
+        total = lambda t: sum(scores[k, t[k]] for k in range(len(t))) + sum(tagger.steps[a, b] for a, b in zip(t, t[1:]))
+        best = max(product(range(len(tagger.steps)), repeat=len(own)), key=total)
+        assert len(tags) == len(own) and total(tuple(tags)) == pytest.approx(total(best))
+
+
+def test_tagger_reads_lines_of_any_length(monkeypatch):
+    # Invented addresses and numbers, some across the ends of pieces.
+    parts = ["write to ann [at] mail.example now", "and the rest of it", "call 555 010 7788 today"]
+    text = "\n\n" + " ".join(parts[k % 3] for k in range(400)) + "\n" + parts[0]
+    tagger = train_tagger()
+    monkeypatch.setattr(personal_data, "PIECE", 1 << 20)
+    (_, whole), = all_spans([text], tagger)
+    assert len(whole) > 250
+    for piece, block in ((256, 1 << 17), (50, 100)):
+        monkeypatch.setattr(personal_data, "PIECE", piece)
+        monkeypatch.setattr(personal_data, "BLOCK", block)
+        assert [spans for _, spans in all_spans(["", text, "x", text], tagger)] == [[], whole, [], whole]
+
+
 def test_tagger_reads_long_words_whole():
     text = "write to " + "a" * 45 + "@localhost today"  # an invented address
     (base, spans), = all_spans([text], train_tagger())
