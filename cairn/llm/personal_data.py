@@ -39,6 +39,7 @@ PIECE = 256
 CONTEXT = 16
 BLOCK = 1 << 17
 FEATURES = 1 << 12
+UNSEEN = "unfamiliar"
 TAGS = 1 + 2 * len(KINDS)  # outside; then first and later words of each kind
 Span = tuple[int, str, int]
 
@@ -108,17 +109,22 @@ def _features(words: list[str]) -> np.ndarray:
 
 @dataclass
 class Tagger:
-    """Weights of features for tags, and of tags for the tags after them."""
+    """Weights of features for tags, and of tags for the tags after them, and
+    the words of the examples. Other words of letters all count as one long word."""
 
     states: np.ndarray
     steps: np.ndarray
+    words: frozenset[str]
 
     def scores(self, sequences: list[list[str]]) -> np.ndarray:
         """Tag scores of all words, one sequence after the other, each behind an empty word."""
         index: dict[str, int] = {}
         words = chain.from_iterable(chain([""], s) for s in sequences)
         codes = np.array([index.setdefault(w, len(index)) for w in chain(words, [""])])
-        places = _hashed(index)
+        rows: dict[str, int] = {}
+        codes = np.array([rows.setdefault(w if not w.isalpha() or w.lower() in self.words else UNSEEN, len(rows))
+                          for w in index])[codes]
+        places = _hashed(rows)
         table = sum(self.states[places[:, k]] for k in range(4))
         scores = table[codes, 0]
         scores[1:] += table[codes[:-1], 1]
@@ -159,7 +165,8 @@ def _labelled(line: str) -> tuple[list[str], np.ndarray]:
 def train_tagger(examples: str = EXAMPLES, rounds: int = 60) -> Tagger:
     """Fit the field by gradient steps on the likelihood of marked lines."""
     data = [(_features(words), tags) for words, tags in map(_labelled, examples.strip().splitlines())]
-    tagger = Tagger(np.zeros((FEATURES, TAGS)), np.zeros((TAGS, TAGS)))
+    tagger = Tagger(np.zeros((FEATURES, TAGS)), np.zeros((TAGS, TAGS)),
+                    frozenset(w.lower() for line in examples.splitlines() for w in _labelled(line)[0]))
     for turn in range(rounds):
         rate = 0.3 / (1 + turn / 20)
         for features, tags in data:
