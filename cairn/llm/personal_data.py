@@ -214,11 +214,12 @@ def _tagged_lines(texts: list[str], tagger: Tagger) -> Iterator[tuple[int, int,
 
 
 def _plausible(kind: str, words: list[str]) -> bool:
-    """Card and phone numbers have as many digits as the patterns ask for, and a card's pass its checksum."""
+    """Card and phone numbers have as many digits as the patterns ask for, a card's
+    pass its checksum, and a phone number holds no letters."""
     digits = "".join(c for word in words for c in word if "0" <= c <= "9")
     if kind == "card":
         return 12 <= len(digits) <= 19 and _luhn(digits)
-    return kind != "phone" or len(digits) <= 15
+    return kind != "phone" or len(digits) <= 15 and not any(c.isalpha() for word in words for c in word)
 
 
 def _tagged_spans(start: int, line: str, tags: np.ndarray) -> Iterator[Span]:
