@@ -38,15 +38,14 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a stream of the Parquet files that make it up.
 
-    The stream takes ``<name>.parquet`` and any ``<name>-<part>.parquet``
-    arrival files beside it; files added later arrive as new micro-batches.
-    The file stream source needs the declared schema.
+    The stream takes ``<name>.parquet``, which may be one file or a folder of
+    part files, and any ``<name>-<part>.parquet`` beside it; files added later
+    arrive as new micro-batches. The file stream source needs the declared schema.
     """
-    pattern = f"{{{name}.parquet,{name}-*.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root.rstrip("/"))
+    return reader.parquet(f"{root.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None,

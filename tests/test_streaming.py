@@ -3,11 +3,13 @@ checkpoints, must end with the same rows as the batch answer."""
 
 import os
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cairn.plans import streams
-from cairn.sources import stream_table
+from cairn.sources import SCHEMAS, stream_table
 from cairn.streaming.arrivals import first_arrivals_stream, read_hits_by_arrival
 from cairn.streaming.web import (
     host_daily_hits_stream,
@@ -119,3 +121,25 @@ def test_hits_by_arrival_do_not_depend_on_batches(spark, data_dir, scratch, orac
         start_keyed_counts(first_arrivals_stream(stream), f"{work}/sink", f"{work}/checkpoint").awaitTermination()
         done = stop
     assert_same(read_hits_by_arrival(spark, f"{work}/sink"), oracle, streams.HOST_DAILY_HITS_BY_ARRIVAL_SQL)
+
+
+# Hits invented for the test; the second file repeats a hit and goes back a day.
+HITS = [("/a", None, 1, 10, "one.example", "2023-01-02 10:00:00"), ("/b", "/a", 2, None, "one.example", "2023-01-02 11:30:00"),
+        ("/a", None, 1, 10, "one.example", "2023-01-02 10:00:00"), ("/c", None, 3, 30, "two.example", "2023-01-01 23:59:59")]
+
+
+@pytest.mark.parametrize("job, sql", [
+    (streams.stream_host_daily_hits, streams.HOST_DAILY_HITS_SQL),
+])
+def test_a_table_may_be_a_folder_of_part_files(spark, scratch, job, sql):
+    root = scratch("parts")
+    columns = SCHEMAS["web_events"].replace("timestamp_ntz", "string")
+    for rows in (HITS[:2], HITS[2:]):
+        hits = spark.createDataFrame(rows, columns).withColumn("event_time", F.col("event_time").cast("timestamp_ntz"))
+        hits.coalesce(1).write.mode("append").parquet(f"{root}/web_events.parquet")
+        (hits.select(F.expr("event_time + INTERVAL 1 DAY").alias("received_at"), "user_id", "device_id", "host", "event_time")
+             .coalesce(1).write.mode("append").parquet(f"{root}/web_arrivals.parquet"))
+    con = duckdb.connect()
+    for table in ("web_events", "web_arrivals"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet/*.parquet')")
+    assert_same(job(spark, root), con, sql)
