@@ -133,6 +133,7 @@ HITS = [("/a", None, 1, 10, "one.example", "2023-01-02 10:00:00"), ("/b", "/a",
     (streams.stream_host_daily_hits_by_arrival, streams.HOST_DAILY_HITS_BY_ARRIVAL_SQL),
     (streams.stream_host_hourly_traffic, streams.HOST_HOURLY_TRAFFIC_SQL),
     (streams.stream_user_device_activity, streams.USER_DEVICE_ACTIVITY_SQL),
+    (streams.stream_web_events_ingest, streams.WEB_EVENTS_INGEST_SQL),
 ])
 def test_a_table_may_be_a_folder_of_part_files(spark, scratch, job, sql):
     root = scratch("parts")
