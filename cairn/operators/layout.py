@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from cairn.sources import data_files, write_sorted
 
 
-def store_layouts(df: DataFrame, layouts: Mapping[str, Sequence[str]], root: str) -> dict[str, str]:
+def store_layouts(df: DataFrame, layouts: Mapping[str, Sequence[str]], root: str,
+                  unfold: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, str]:
     """Write ``df`` once per named sort order (rows sorted inside each file)
     below ``root``, replacing earlier copies; returns layout -> folder.
 
-    ``df`` is computed once: later layouts are written from the first one."""
+    ``df`` is computed once: later layouts are written from the first one. With
+    ``unfold``, which must keep the order, ``df`` holds fewer rows to sort and is
+    computed for each layout; what is stored is ``unfold`` of them."""
     paths = {}
     for name, order in layouts.items():
         paths[name] = f"{root.rstrip('/')}/{name}"
-        write_sorted(df, paths[name], order)
-        if len(paths) == 1:
+        write_sorted(df, paths[name], order, unfold=unfold)
+        if len(paths) == 1 and unfold is None:
             df = df.sparkSession.read.schema(df.schema).parquet(paths[name])
     return paths
 
@@ -35,11 +38,12 @@ def layout_files(df: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     return out
 
 
-def compare_layouts(df: DataFrame, layouts: Mapping[str, Sequence[str]], root: str) -> DataFrame:
-    """Store ``df`` under each sort order and report per layout the data
-    files, the rows read back and the total bytes."""
+def compare_layouts(df: DataFrame, layouts: Mapping[str, Sequence[str]], root: str,
+                    unfold: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Store ``df`` under each sort order (see :func:`store_layouts`) and report
+    per layout the data files, the rows read back and the total bytes."""
     spark = df.sparkSession
-    paths = store_layouts(df, layouts, root)
+    paths = store_layouts(df, layouts, root, unfold)
     out = None
     for name, path in paths.items():
         files = data_files(spark, path).agg(F.count(F.lit(1)).alias("files"),

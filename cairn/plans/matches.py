@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators.checks import orphan_count
-from cairn.operators.joins import star_join
+from cairn.operators.joins import folded_star_join, star_join, unfold_star
 from cairn.operators.ranking import top_k_with_ties, top_with_ties
 from cairn.session import fresh_dir
 from cairn.operators.layout import compare_layouts, layout_files, store_layouts
@@ -261,9 +261,15 @@ def approx_match_column_cardinality(spark: SparkSession, root: str) -> DataFrame
     return _for_each_column(spark, counts, "approx_distinct_values")
 
 
+def _folded_star(spark: SparkSession, root: str) -> DataFrame:
+    # Both sort orders are those of player rows, of which there are far fewer than pairs.
+    return folded_star_join(*(_t(spark, root, name) for name in MATCH_INPUTS))
+
+
 def match_layout_sizes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Data files, rows and bytes of the star join stored under each sort order."""
-    return compare_layouts(match_star_join(spark, root), LAYOUTS, store or fresh_dir(spark, "match-layouts"))
+    store = store or fresh_dir(spark, "match-layouts")
+    return compare_layouts(_folded_star(spark, root), LAYOUTS, store, unfold_star)
 
 
 def match_table_file_sizes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -195,12 +195,14 @@ def write_bucketed(df: DataFrame, table: str, keys: Sequence[str], buckets: int,
        .saveAsTable(table))
 
 
-def write_sorted(df: DataFrame, path: str, sort_by: Iterable[str | Column],
-                 table: str | None = None) -> None:
+def write_sorted(df: DataFrame, path: str, sort_by: Iterable[str | Column], table: str | None = None,
+                 unfold: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Overwrite a Parquet folder with ``df``, rows sorted inside each file
     (no shuffle: each task sorts its own rows). With ``table`` the folder is
-    also registered, replacing any catalog table of that name."""
-    writer = df.sortWithinPartitions(*sort_by).write.mode("overwrite")
+    also registered, replacing any catalog table of that name. ``unfold`` makes
+    several rows of a sorted one, which are then never sorted themselves."""
+    ordered = df.sortWithinPartitions(*sort_by)
+    writer = (unfold(ordered) if unfold else ordered).write.mode("overwrite")
     if table is None:
         writer.parquet(path)
         return

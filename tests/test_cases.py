@@ -7,6 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from cairn.operators.joins import folded_star_join, star_join, unfold_star
+from cairn.operators.layout import store_layouts
 from cairn.functions import quality_class
 from cairn.operators.activity import (
     backfill_datelist,
@@ -378,3 +380,24 @@ def test_match_reports_without_rows(spark, data_dir, scratch):
     for report in (matches.match_column_cardinality, matches.approx_match_column_cardinality):
         assert {tuple(r) for r in report(spark, root).collect()} == {(c, 0) for c in matches.CARDINALITY_COLUMNS}
     assert matches.match_win_model(spark, root).count() == 0
+
+
+def test_layouts_sort_player_rows_and_store_all_pairs(spark, scratch):
+    matches_ = spark.createDataFrame([("m1", "b", None, "v", None), ("m2", "a", "p", "v", None)],
+                                     "match_id string, mapid string, playlist_id string, game_variant_id string, map_variant_id string")
+    details = spark.createDataFrame([(m, p, 1, 2, True, 1) for m in ("m1", "m2") for p in ("y", "x", "x")],
+                                    "match_id string, player_gamertag string, player_total_kills int, player_total_deaths int, "
+                                    "did_win boolean, team_id int")
+    awards = spark.createDataFrame([("m1", 1, 1), ("m1", 1, 1), ("m1", 2, 3), ("m2", 1, 1), ("m2", 9, 1)],
+                                   "match_id string, medal_id int, count int")
+    medals = spark.createDataFrame([(1, "one"), (2, None)], "medal_id int, name string")
+    maps = spark.createDataFrame([("a", "A"), ("b", "B")], "mapid string, name string")
+    tables = (matches_, details, awards, medals, maps)
+    orders = {"by_map": ["mapid", "playlist_id"], "by_player": ["player_gamertag"]}
+    paths = store_layouts(folded_star_join(*tables).coalesce(1), orders, scratch("layouts"), unfold_star)
+    pairs = sorted(map(repr, star_join(*tables).collect()))
+    assert len(pairs) == 12
+    for layout, keys in orders.items():
+        stored = spark.read.parquet(paths[layout])
+        in_file = [tuple(r[k] or "" for k in keys) for r in stored.collect()]
+        assert sorted(map(repr, stored.collect())) == pairs and in_file == sorted(in_file)
