@@ -274,8 +274,8 @@ def match_layout_sizes(spark: SparkSession, root: str, store: str | None = None)
 
 def match_table_file_sizes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Every data file of the two stored layouts with its size."""
-    rows = match_star_join(spark, root)
-    return layout_files(rows, store_layouts(rows, LAYOUTS, store or fresh_dir(spark, "match-layouts")))
+    rows, store = _folded_star(spark, root), store or fresh_dir(spark, "match-layouts")
+    return layout_files(rows, store_layouts(rows, LAYOUTS, store, unfold_star))
 
 
 # -- integrity ----------------------------------------------------------------
