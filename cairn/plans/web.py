@@ -207,7 +207,8 @@ def load_user_device_days(spark: SparkSession, root: str, store: str,
                           first: dt.date = START, through: dt.date = JANUARY_END) -> None:
     """Advance the stored user-device snapshot one day at a time (resumable);
     browser types are looked up afresh each day."""
-    events, devices = _events(spark, root), _devices(spark, root)
+    # Broadcast, all devices would pass through the driver once a day.
+    events, devices = _events(spark, root), _devices(spark, root).hint("merge")
 
     def step(previous, day):
         pairs = None if previous is None else previous.dropDuplicates(list(PAIR))

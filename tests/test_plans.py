@@ -95,3 +95,10 @@ def test_sketches_shuffle_no_users(spark, data_dir):
 def test_lookups_are_broadcast(spark, data_dir):
     plan = plan_of(matches.match_star_join(spark, os.path.join(data_dir, "sf0.001")))
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+def test_daily_device_lookup_is_not_broadcast(spark, data_dir, monkeypatch):
+    steps = []
+    monkeypatch.setattr(web, "run_periods", lambda *args: steps.append(args[-1]))
+    web.load_user_device_days(spark, os.path.join(data_dir, "sf0.001"), "unused")
+    assert "Broadcast" not in plan_of(steps[0](None, web.START))
