@@ -22,7 +22,9 @@ def rate_period(previous: DataFrame | None, results: DataFrame, player: str, mat
         previous = results.select(player, F.lit(start).alias("rating"), F.lit(0).cast("bigint").alias("results"),
                                   F.lit(None).cast("date").alias("last_period")).limit(0)
     before = previous.select(player, "rating", "results", "last_period")
-    played = (results.select(player, match, team, "score").join(before.select(player, "rating"), player, "left")
+    # Merge joins: broadcast, all players would pass through the driver in every period.
+    played = (results.select(player, match, team, "score")
+                     .join(before.select(player, "rating").hint("merge"), player, "left")
                      .fillna(start, ["rating"]))
     # Teams are summed first, so a match has one row for each of them here.
     of_match = Window.partitionBy(match)
@@ -31,7 +33,7 @@ def rate_period(previous: DataFrame | None, results: DataFrame, player: str, mat
                                    / F.nullif(F.sum("_n").over(of_match) - F.col("_n"), F.lit(0))).alias("_others"))
              .where(F.col("_others").isNotNull()))
     expected = 1 / (1 + F.pow(F.lit(10.0), (F.col("_others") - F.col("rating")) / 400))
-    gains = played.join(sides, [match, team]).groupBy(player).agg(
+    gains = played.join(sides.hint("merge"), [match, team]).groupBy(player).agg(
         F.count(F.lit(1)).alias("_new"), F.sum(F.col("score") - expected).alias("_beyond"))
     factor = F.least(F.lit(float(most_a_result)), most_a_period / F.col("_new"))
     return before.join(gains, player, "full").select(

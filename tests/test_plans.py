@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from cairn.operators.ratings import rate_period
 from cairn.plans import actors, games, matches, web
 from cairn.sources import read_partition, write_partition
 
@@ -102,3 +103,9 @@ def test_daily_device_lookup_is_not_broadcast(spark, data_dir, monkeypatch):
     monkeypatch.setattr(web, "run_periods", lambda *args: steps.append(args[-1]))
     web.load_user_device_days(spark, os.path.join(data_dir, "sf0.001"), "unused")
     assert "Broadcast" not in plan_of(steps[0](None, web.START))
+
+
+def test_weekly_ratings_are_not_broadcast(spark):
+    before = spark.createDataFrame([("a", 1500.0, 1, None)], "player string, rating double, results bigint, last_period date")
+    results = spark.createDataFrame([("a", "m", 1, 1), ("b", "m", 2, 0)], "player string, match string, team int, score int")
+    assert "Broadcast" not in plan_of(rate_period(before, results, "player", "match", "team", web.START))
