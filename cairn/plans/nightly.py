@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from cairn.operators.activity import on_day
 from cairn.operators.arrivals import changed_day_counts, extend_datelists, unseen_rows
 from cairn.session import fresh_dir
-from cairn.sources import read_table, replace_partition, stored_partitions
+from cairn.sources import (read_bucketed_partitions, read_table, replace_bucketed_partition, replace_partition,
+                           stored_partitions)
 
 LISTS = {"user_devices": ("user_id", "device_id"), "hosts": ("host",)}
 KEYS = LISTS | {"host_days": ("host", "activity_date")}
@@ -27,6 +28,9 @@ STORED = {
     "hosts": "host string, activity_datelist array<date>, is_new boolean, load_date date",
     "host_days": "host string, activity_date date, hits bigint, unique_visitors bigint, is_new boolean, load_date date",
 }
+# Every load looks up the day's pairs among all stored lists, which are therefore kept
+# in buckets and never shuffled. A store keeps the number it was begun with.
+BUCKETS = {"user_devices": 16}
 HITS = "host string, user_id bigint, device_id bigint, event_time timestamp_ntz, activity_date date, load_date date"
 
 
@@ -37,6 +41,13 @@ def _changes(spark: SparkSession, store: str, table: str) -> DataFrame:
         return spark.createDataFrame([], STORED[table])
 
 
+def stored_lists(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """Every version of the activity lists in ``table``, for joins on its keys."""
+    if table not in BUCKETS:
+        return _changes(spark, store, table)
+    return read_bucketed_partitions(spark, f"{store}/{table}", "load_date", STORED[table], LISTS[table], BUCKETS[table])
+
+
 def _hits(spark: SparkSession, store: str, dates: list[str]) -> DataFrame:
     """The distinct hits stored for calendar ``dates``."""
     try:
@@ -67,9 +78,12 @@ def load_arrival_day(spark: SparkSession, arrivals: DataFrame, store: str, day:
     today, earlier = arrivals.where(on_day("received_at", day)), F.col("load_date") < F.lit(day)
 
     def add_dates(table: str) -> None:
-        known = _changes(spark, store, table).where(earlier)
-        replace_partition(extend_datelists(known, today, LISTS[table], "event_time", "activity_datelist", "load_date"),
-                          f"{store}/{table}", "load_date", day)
+        lists = extend_datelists(stored_lists(spark, store, table).where(earlier), today, LISTS[table],
+                                 "event_time", "activity_datelist", "load_date")
+        if table in BUCKETS:
+            replace_bucketed_partition(lists, f"{store}/{table}", "load_date", day, LISTS[table], BUCKETS[table])
+        else:
+            replace_partition(lists, f"{store}/{table}", "load_date", day)
 
     with ThreadPoolExecutor(len(LISTS)) as jobs:
         lists = jobs.map(add_dates, LISTS)

@@ -5,9 +5,11 @@ from cairn.sources.schemas import SCHEMAS
 from cairn.sources.tables import (
     data_files,
     finish_rewrite,
+    read_bucketed_partitions,
     read_csv,
     read_partition,
     read_table,
+    replace_bucketed_partition,
     replace_partition,
     rewrite_partitions,
     staged,
@@ -19,7 +21,7 @@ from cairn.sources.tables import (
 )
 
 __all__ = [
-    "SCHEMAS", "data_files", "finish_rewrite", "read_csv", "read_partition", "read_table",
-    "replace_partition", "rewrite_partitions", "staged", "stored_partitions", "stream_table",
-    "write_bucketed", "write_partition", "write_sorted",
+    "SCHEMAS", "data_files", "finish_rewrite", "read_bucketed_partitions", "read_csv", "read_partition",
+    "read_table", "replace_bucketed_partition", "replace_partition", "rewrite_partitions", "staged",
+    "stored_partitions", "stream_table", "write_bucketed", "write_partition", "write_sorted",
 ]

@@ -9,8 +9,10 @@ first period not yet stored.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -86,6 +88,37 @@ def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
     df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
 
+def replace_bucketed_partition(df: DataFrame, path: str, column: str, value, keys: Sequence[str], buckets: int) -> None:
+    """As :func:`replace_partition`, with the rows hashed into ``buckets`` on ``keys``.
+
+    Rows that a join or aggregation on the keys left together stay so; nothing is shuffled for the files.
+    """
+    spark = df.sparkSession
+    # Only a table can be written in buckets. Its files stay when its name goes.
+    table = f"cairn_{uuid.uuid4().hex}"
+    (df.drop(column).write.format("parquet").mode("overwrite")
+       .option("path", f"{path.rstrip('/')}/{column}={value}").bucketBy(buckets, *keys).saveAsTable(table))
+    spark.sql(f"DROP TABLE {table}")
+
+
+def read_bucketed_partitions(spark: SparkSession, path: str, column: str, schema: str,
+                             keys: Sequence[str], buckets: int) -> DataFrame:
+    """The store that :func:`replace_bucketed_partition` fills; joins on ``keys`` need no exchange of it.
+
+    The store is registered anew under a name made from its path, as partitions may have come or gone.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    table = f"cairn_{hashlib.sha256(path.encode()).hexdigest()[:32]}"
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet PARTITIONED BY ({column}) "
+              f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS LOCATION '{location}'")
+    spark.catalog.recoverPartitions(table)
+    return spark.table(table)
+
+
 def rewrite_partitions(df: DataFrame, path: str, column: str, values: Iterable) -> None:
     """Replace the partitions ``values`` with ``df``, which may read them.
 

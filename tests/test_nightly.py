@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from cairn.operators.arrivals import extend_datelists
 from cairn.plans import nightly
 from cairn.sources import read_table
 from tests.oracle import assert_same, duck, rows_of, sql_rows
@@ -29,3 +30,15 @@ def test_loads_equal_sql_resume_and_repeat(spark, data_dir, scratch, folder):
     assert rows_of(nightly.read_loaded(spark, store, "host_days")) == sql_rows(
         con, f"SELECT host, {date} AS day, count(DISTINCT (user_id, device_id, event_time)), count(DISTINCT user_id) "
              f"{arrived} AND user_id IS NOT NULL GROUP BY host, day")[1]
+
+
+def test_stored_lists_are_looked_up_without_a_shuffle(spark, data_dir, scratch, no_broadcasts):
+    root, store = os.path.join(data_dir, "sf0.001"), scratch("nightly")
+    nightly.load_arrivals(spark, root, store, through=dt.date(2023, 1, 3))
+    lists = nightly.stored_lists(spark, store, "user_devices")
+    assert lists.count() > 0
+    found = extend_datelists(lists, read_table(spark, root, "web_arrivals"), ("user_id", "device_id"),
+                             "event_time", "activity_datelist", "load_date")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # The arrivals' distinct dates, then their pairs; the stored lists have no exchange of their own.
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
